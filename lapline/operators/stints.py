@@ -76,22 +76,15 @@ def stint_segments(clean: DataFrame, window: int = DEFAULT_WINDOW, keep_flags: b
 
 
 def stint_boundary_reasons(segments: DataFrame) -> DataFrame:
-    """For each stint, which rule opened it (from ``stint_segments(keep_flags=True)``)."""
-    first_row = F.min_by(
-        F.struct("lap", "is_first", "compound_change", "age_drop", "after_pit"),
-        F.struct(*ORDER),
-    )
-    return (
-        segments.groupBy(*STINT)
-        .agg(first_row.alias("_f"))
-        .select(
-            *STINT,
-            F.col("_f.lap").alias("start_lap"),
-            F.col("_f.is_first").alias("is_first"),
-            F.col("_f.compound_change").alias("compound_change"),
-            F.col("_f.age_drop").alias("age_drop"),
-            F.col("_f.after_pit").alias("after_pit"),
-        )
+    """For each stint, which rule opened it (from ``stint_segments(keep_flags=True)``).
+
+    Exactly one row of each stint raised the stint counter, so the opening
+    rows are a filter, not a grouping; this stays exact when the opening lap
+    arrives twice, since only the first copy raised the counter.
+    """
+    opened = F.col("is_first") | F.col("compound_change") | F.col("age_drop") | F.col("after_pit")
+    return segments.filter(opened).select(
+        *STINT, F.col("lap").alias("start_lap"), "is_first", "compound_change", "age_drop", "after_pit"
     )
 
 
