@@ -14,8 +14,11 @@ from pyspark.sql import Window, WindowSpec
 SERIES = ["race_id", "driver_code"]
 STINT = ["race_id", "driver_code", "stint_no"]
 # Series order: lap number, then running position, then lap time for the
-# corrected copies that repeat a lap key with another time.
-ORDER = ["lap", "position", "lap_time_s"]
+# corrected copies that repeat a lap key with another time. The remaining
+# columns only break ties between rows that agree on those three, so every
+# result is the same on every run (NULL sorts first, NaN last).
+ORDER = ["lap", "position", "lap_time_s", "driver_id", "compound", "tireage", "pitstopduration",
+         "nextcompound", "race_time_s"]
 
 
 def ordered(keys: list[str]) -> WindowSpec:

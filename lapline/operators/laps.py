@@ -145,9 +145,7 @@ def lap_preview(clean: DataFrame, n: int = 12) -> DataFrame:
     A per-race ``row_number`` with a limit plans as a window group limit, so
     each task keeps at most ``n`` rows per race before the exchange completes.
     """
-    w = Window.partitionBy("race_id").orderBy(
-        F.col("driver_code").asc_nulls_first(), "lap", "position", "lap_time_s"
-    )
+    w = Window.partitionBy("race_id").orderBy(F.col("driver_code").asc_nulls_first(), *ORDER)
     return (
         clean.withColumn("row_no", F.row_number().over(w))
         .filter(F.col("row_no") <= n)
@@ -239,7 +237,7 @@ def fastest_lap_per_race(clean: DataFrame) -> DataFrame:
     """
     best = F.min_by(
         F.struct("lap", "driver_id", "driver_code"),
-        F.struct("lap_time_s", "lap", "position"),
+        F.struct("lap_time_s", *ORDER),
     )
     return clean.groupBy("race_id").agg(
         F.min("lap_time_s").alias("best_lap_s"), best.alias("_best")

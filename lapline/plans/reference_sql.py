@@ -10,6 +10,13 @@ that write files, have no entry.
 
 from __future__ import annotations
 
+# Series order with its tie-breakers; NULL first as in an ascending Spark sort.
+_ORDER = ("lap, position, lap_time_s, driver_id NULLS FIRST, compound NULLS FIRST, tireage NULLS FIRST, "
+          "pitstopduration NULLS FIRST, nextcompound NULLS FIRST, race_time_s NULLS FIRST")
+_ORDER_DESC = ("lap DESC, position DESC, lap_time_s DESC, driver_id DESC NULLS LAST, compound DESC NULLS LAST, "
+               "tireage DESC NULLS LAST, pitstopduration DESC NULLS LAST, nextcompound DESC NULLS LAST, "
+               "race_time_s DESC NULLS LAST")
+
 # Plain decimal text: optional sign, digits with optional fraction (or a bare
 # fraction), optional exponent, surrounding white space allowed.
 _NUMBER = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
@@ -50,12 +57,12 @@ clean AS (
 SEGMENTS = CLEAN + """,
 series AS (
   SELECT *,
-         median(lap_time_s) OVER (PARTITION BY race_id, driver_code ORDER BY lap, position, lap_time_s
+         median(lap_time_s) OVER (PARTITION BY race_id, driver_code ORDER BY """ + _ORDER + """
                                   ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING) AS rolling_med,
-         row_number() OVER (PARTITION BY race_id, driver_code ORDER BY lap, position, lap_time_s) AS seq,
-         lag(compound) OVER (PARTITION BY race_id, driver_code ORDER BY lap, position, lap_time_s) AS p_compound,
-         lag(coalesce(tireage, -1)) OVER (PARTITION BY race_id, driver_code ORDER BY lap, position, lap_time_s) AS p_age,
-         lag(is_pit) OVER (PARTITION BY race_id, driver_code ORDER BY lap, position, lap_time_s) AS p_pit
+         row_number() OVER (PARTITION BY race_id, driver_code ORDER BY """ + _ORDER + """) AS seq,
+         lag(compound) OVER (PARTITION BY race_id, driver_code ORDER BY """ + _ORDER + """) AS p_compound,
+         lag(coalesce(tireage, -1)) OVER (PARTITION BY race_id, driver_code ORDER BY """ + _ORDER + """) AS p_age,
+         lag(is_pit) OVER (PARTITION BY race_id, driver_code ORDER BY """ + _ORDER + """) AS p_pit
   FROM clean WHERE driver_code IS NOT NULL
 ),
 flagged AS (
@@ -68,7 +75,7 @@ flagged AS (
 ),
 seg AS (
   SELECT *, sum(CASE WHEN is_first OR compound_change OR age_drop OR after_pit THEN 1 ELSE 0 END)
-              OVER (PARTITION BY race_id, driver_code ORDER BY lap, position, lap_time_s
+              OVER (PARTITION BY race_id, driver_code ORDER BY """ + _ORDER + """
                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS stint_no
   FROM flagged
 )"""
@@ -88,7 +95,7 @@ kept2 AS (
 sample AS (
   SELECT race_id, driver_code, stint_no, lap, lap_time_s,
          row_number() OVER (PARTITION BY race_id, driver_code, stint_no
-                            ORDER BY lap, position, lap_time_s) AS idx
+                            ORDER BY """ + _ORDER + """) AS idx
   FROM kept2 WHERE in_fit
 ),
 fit AS (
@@ -107,7 +114,7 @@ last_row AS (
   SELECT race_id, driver_code, stint_no, pitstopduration, pit_loss_est_s, nextcompound
   FROM seg
   QUALIFY row_number() OVER (PARTITION BY race_id, driver_code, stint_no
-                             ORDER BY lap DESC, position DESC, lap_time_s DESC) = 1
+                             ORDER BY """ + _ORDER_DESC + """) = 1
 ),
 n_stints AS (
   SELECT race_id, driver_code, max(stint_no) AS n_stints FROM seg GROUP BY race_id, driver_code
@@ -191,8 +198,7 @@ WHERE driver_code IN ('BOT', 'HAR', 'DOR') ORDER BY race_id, driver_code, lap, p
 
 LAP_PREVIEW = "WITH " + CLEAN + """
 SELECT race_id, row_no, driver_code, lap, lap_time_s, compound, tireage, is_pit FROM (
-  SELECT *, row_number() OVER (PARTITION BY race_id ORDER BY driver_code NULLS FIRST, lap, position,
-                                lap_time_s) AS row_no FROM clean
+  SELECT *, row_number() OVER (PARTITION BY race_id ORDER BY driver_code NULLS FIRST, """ + _ORDER + """) AS row_no FROM clean
 ) WHERE row_no <= 12"""
 
 DRIVER_TOTALS = "WITH " + CLEAN + """
@@ -233,7 +239,7 @@ FROM rec r FULL JOIN starterfields s ON r.race_id = s.race_id AND r.driver_id =
 
 FASTEST_LAP_PER_RACE = "WITH " + CLEAN + """
 SELECT race_id, lap_time_s AS best_lap_s, lap, driver_id, driver_code FROM clean
-QUALIFY row_number() OVER (PARTITION BY race_id ORDER BY lap_time_s, lap, position) = 1"""
+QUALIFY row_number() OVER (PARTITION BY race_id ORDER BY lap_time_s, """ + _ORDER + """) = 1"""
 
 _PACE = CLEAN + """,
 pace AS (
@@ -256,7 +262,8 @@ _TRACE = CLEAN + """,
 trace AS (
   SELECT c.race_id, c.driver_code, c.lap, c.position, c.lap_time_s, c.is_pit,
          coalesce((SELECT list_sort(list(DISTINCT f.type)) FROM fcyphases f
-                   WHERE f.race_id = c.race_id AND f.startlap <= c.lap AND c.lap <= f.endlap),
+                   WHERE f.race_id = c.race_id AND f.startlap <= c.lap AND c.lap <= f.endlap
+                     AND f.type IS NOT NULL),
                   []::VARCHAR[]) AS cautions
   FROM clean c WHERE c.driver_code IS NOT NULL
 )"""
