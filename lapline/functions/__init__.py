@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain decimal number: optional sign, digits with an optional fraction (or a
-# bare fraction), optional exponent; surrounding white space is allowed.
-DECIMAL_TEXT = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
+# Characters a plain decimal number may contain: digits, sign, point,
+# exponent mark, and the white space allowed around it.
+NUMBER_CHARS = "0123456789+-.eE \t\n\r\f"
 
 POS_INF = float("inf")
 
@@ -19,15 +19,36 @@ def col(c: str | Column) -> Column:
 def parse_decimal(c: str | Column) -> Column:
     """Text to double, or NULL unless the text is a plain, finite decimal number.
 
-    A plain ``try_cast`` would accept ``1d``, ``0x1p3``, ``NaN`` and ``inf``; the
-    pattern rejects them first. Overflowing exponents become infinity and are
-    rejected as well.
+    Plain means: optional sign, digits with an optional fraction (or a bare
+    fraction), optional exponent, surrounding white space allowed. A bare
+    ``try_cast`` also accepts ``1d``, ``0x1p3``, ``NaN`` and ``inf``; every one
+    of those holds a character outside :data:`NUMBER_CHARS`, so text is cast
+    only when nothing else is left after removing those characters. Among
+    such texts the cast accepts exactly the plain numbers. Overflowing
+    exponents become infinity and are rejected too. Built-in string functions
+    keep this inside generated code; a regular expression costs several times
+    more per row.
     """
-    text = F.regexp_extract(col(c), DECIMAL_TEXT, 1)
-    value = F.when(text != "", text.try_cast("double"))
+    c = col(c)
+    value = F.when(F.translate(c, NUMBER_CHARS, "") == "", c.try_cast("double"))
     return F.when((value > -POS_INF) & (value < POS_INF), value)
 
 
+def is_plain_number_text(c: str | Column) -> Column:
+    """True when the text holds only characters of a plain number (see :func:`parse_decimal`)."""
+    return F.translate(col(c), NUMBER_CHARS, "") == ""
+
+
+def positive_number_text(c: str | Column) -> Column:
+    """Filter form of ``parse_decimal(c) > 0``, evaluating the cast only where it matters.
+
+    After this filter, ``c.try_cast("double")`` equals ``parse_decimal(c)``.
+    """
+    c = col(c)
+    value = c.try_cast("double")
+    return is_plain_number_text(c) & (value > 0) & (value < POS_INF)
+
+
 def nan_to_null(c: str | Column) -> Column:
     """NaN becomes NULL (Spark treats NaN as larger than every number)."""
     c = col(c)

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapline.functions import nan_to_null, parse_decimal, positive
+from lapline.functions import nan_to_null, parse_decimal, positive, positive_number_text
 from lapline.operators.keys import ORDER, SERIES
 
 META_COLUMNS = [
@@ -62,10 +62,11 @@ def laps_with_meta(laps: DataFrame, drivers: DataFrame, races: DataFrame) -> Dat
     return joined.select(*META_COLUMNS)
 
 
-def _parsed(meta: DataFrame) -> DataFrame:
-    return meta.select(
+def _parsed(kept: DataFrame) -> DataFrame:
+    """Parse the text columns of rows whose lap time already passed the filter."""
+    return kept.select(
         *[c for c in META_COLUMNS],
-        parse_decimal("laptime").alias("lap_time_s"),
+        F.col("laptime").try_cast("double").alias("lap_time_s"),
         parse_decimal("racetime").alias("race_time_s"),
         parse_decimal("tireage").alias("tireage_num"),
     )
@@ -91,8 +92,8 @@ def clean_laps(laps: DataFrame, drivers: DataFrame, races: DataFrame) -> DataFra
     is true when the stop duration is a number above 0. A missing compound
     becomes ``UNK`` and a missing next compound ``''``. Repeated rows stay.
     """
-    parsed = _parsed(laps_with_meta(laps, drivers, races))
-    return _finish(parsed.filter(F.col("lap_time_s") > 0))
+    kept = laps_with_meta(laps, drivers, races).filter(positive_number_text("laptime"))
+    return _finish(_parsed(kept))
 
 
 def laps_with_grid(laps: DataFrame, drivers: DataFrame, races: DataFrame, starterfields: DataFrame) -> DataFrame:
