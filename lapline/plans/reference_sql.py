@@ -467,6 +467,32 @@ SELECT season, compound, count(*) AS n_stints, avg(total_laps) AS mean_total_lap
        count(*) FILTER (WHERE NOT isnan(pitstopduration) AND pitstopduration > 0) AS n_ending_in_pit
 FROM stab GROUP BY season, compound"""
 
+_CSV = CLEAN + """,
+csv AS (
+  SELECT replace(c.location, ' ', '_') || '_' || CAST(c.season AS VARCHAR) AS race_tag, c.season, c.date,
+         c.location, c.nolaps, c.tracklength, c.driver_id, c.driver_code, c.driver_name, c.lap, c.position,
+         c.lap_time_s, c.race_time_s, c.compound, c.tireage, c.is_pit, c.pitstopduration, c.nextcompound,
+         s.gridposition, s.resultposition, c.race_id
+  FROM clean c LEFT JOIN starterfields s ON c.race_id = s.race_id AND c.driver_id = s.driver_id
+)"""
+
+RACE_CSV_EXPORT = "WITH " + _CSV + "\nSELECT * FROM csv"
+
+INCREMENTAL_CSV_EXPORT = "WITH " + _CSV + """
+SELECT race_tag, race_id, driver_code, lap, position, lap_time_s FROM csv"""
+
+STINT_MODEL_STORE = "WITH " + MODELS + """
+SELECT season, race_id, driver_code, stint_no, total_laps, base_pace, deg_rate, pit_loss FROM stab"""
+
+SINGLE_RACE_EXPLORATION = "WITH " + _PACE + """,
+pick AS (
+  SELECT id AS race_id, m AS matched FROM (
+    SELECT *, coalesce(lower(location) LIKE lower('%Marina%'), false) AS m FROM races WHERE season = 2019
+  ) QUALIFY row_number() OVER (ORDER BY m DESC, date NULLS FIRST, id) = 1
+)
+SELECT r.race_id, p.matched, r.rank, r.driver_code, r.mean_lap_s
+FROM ranked r JOIN pick p USING (race_id) WHERE r.rank <= 4"""
+
 MODEL_BACKTEST_RUN = BACKTEST_TOTALS
 RACE_EXPLORATION = FASTEST_DRIVERS
 
@@ -525,5 +551,9 @@ STATEMENTS: dict[str, str] = {
     "season_backtest_accuracy": SEASON_BACKTEST_ACCURACY,
     "stint_length_by_compound": STINT_LENGTH_BY_COMPOUND,
     "model_backtest_run": MODEL_BACKTEST_RUN,
+    "race_csv_export": RACE_CSV_EXPORT,
+    "incremental_csv_export": INCREMENTAL_CSV_EXPORT,
+    "stint_model_store": STINT_MODEL_STORE,
+    "single_race_exploration": SINGLE_RACE_EXPLORATION,
     "race_exploration": RACE_EXPLORATION,
 }
