@@ -493,6 +493,12 @@ pick AS (
 SELECT r.race_id, p.matched, r.rank, r.driver_code, r.mean_lap_s
 FROM ranked r JOIN pick p USING (race_id) WHERE r.rank <= 4"""
 
+LIVE_CLEAN_LAPS_STREAM = "WITH " + CLEAN + """
+SELECT race_id, driver_code, lap, position, lap_time_s, compound, tireage, is_pit FROM clean"""
+
+LIVE_PIT_STOPS_STREAM = "WITH " + SEGMENTS + """
+SELECT race_id, driver_code, lap, pitstopduration, rolling_med, pit_loss_est_s FROM seg WHERE is_pit"""
+
 MODEL_BACKTEST_RUN = BACKTEST_TOTALS
 RACE_EXPLORATION = FASTEST_DRIVERS
 
@@ -555,5 +561,11 @@ STATEMENTS: dict[str, str] = {
     "incremental_csv_export": INCREMENTAL_CSV_EXPORT,
     "stint_model_store": STINT_MODEL_STORE,
     "single_race_exploration": SINGLE_RACE_EXPLORATION,
+    "live_clean_laps_stream": LIVE_CLEAN_LAPS_STREAM,
+    "live_stint_models_stream": STINT_MODELS,
+    "live_fastest_drivers_stream": FASTEST_DRIVERS,
+    "live_backtest_totals_stream": BACKTEST_TOTALS,
+    "live_driver_trace_stream": DRIVER_TRACE,
+    "live_pit_stops_stream": LIVE_PIT_STOPS_STREAM,
     "race_exploration": RACE_EXPLORATION,
 }
