@@ -25,6 +25,26 @@ def _median(c: str) -> Column:
     return F.percentile(F.col(c), F.lit(0.5))
 
 
+def rolling_median(value: str, keys: list[str], window: int = DEFAULT_WINDOW) -> Column:
+    """Median of ``value`` over the rows from ``window // 2`` before to ``(window - 1) // 2`` after.
+
+    The frame counts rows and shrinks at the partition ends; an even count
+    interpolates halfway between the middle pair. The neighbours come from
+    ``lag``/``lead`` on the series order and are sorted as a small array, which
+    stays inside generated code instead of re-aggregating a sliding frame.
+    ``value`` must not be NULL inside the partition.
+    """
+    w = ordered(keys)
+    before, after = window // 2, (window - 1) // 2
+    neighbours = [F.lag(value, k).over(w) for k in range(before, 0, -1)]
+    neighbours += [F.col(value)] + [F.lead(value, k).over(w) for k in range(1, after + 1)]
+    present = F.array_sort(F.filter(F.array(*neighbours), lambda v: v.isNotNull()))
+    n = F.size(present)
+    low = F.element_at(present, F.floor((n + 1) / 2).cast("int"))
+    high = F.element_at(present, F.floor(n / 2).cast("int") + 1)
+    return low + (high - low) * F.lit(0.5)
+
+
 def pit_loss_estimate(clean: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
     """Centred rolling median of lap time per series, and the pit loss against it.
 
@@ -32,11 +52,9 @@ def pit_loss_estimate(clean: DataFrame, window: int = DEFAULT_WINDOW) -> DataFra
     shrinks at the ends and crosses stints. On pit laps ``pit_loss_est_s`` is the
     lap time minus the rolling median; elsewhere it is NULL.
     """
-    frame = ordered(SERIES).rowsBetween(-(window // 2), (window - 1) // 2)
-    med = _median("lap_time_s").over(frame)
     return (
         series_laps(clean)
-        .withColumn("rolling_med", med)
+        .withColumn("rolling_med", rolling_median("lap_time_s", SERIES, window))
         .withColumn("pit_loss_est_s", F.when(F.col("is_pit"), F.col("lap_time_s") - F.col("rolling_med")))
     )
 
