@@ -5,18 +5,19 @@ results (stint models, pit losses, totals, rankings) are not append-only: a
 late lap can split or merge stints and move every model after it. Each
 micro-batch therefore
 
-1. appends its raw laps to a lap store (Parquet, split by race, one folder
-   per batch id, so a replayed batch overwrites its own folder),
-2. finds the keys it touched (series or races),
+1. cleans its laps and appends them to a lap store (Parquet, split by race
+   and series bucket, one folder per batch id, so a replayed batch
+   overwrites its own folder),
+2. records the keys it touched (series or races),
 3. recomputes the batch operator for those keys from every stored lap of
    them, and
-4. writes the new rows plus the list of touched keys under its batch id.
+4. writes the new rows under its batch id.
 
 The current result is, per key, the rows of the latest batch that touched
 it. Writes are idempotent per batch id and the stream's checkpoint records
 which batches finished, so a stop and restart neither loses nor doubles
 anything. Recomputation is bounded by the touched keys: a series is one
-car's race, and the store is pruned by race.
+car's race, and the store is pruned by race and series bucket.
 
 Stateless operators (clean laps, caution tags per lap) need no store: each
 micro-batch's rows are final.
@@ -26,9 +27,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.storagelevel import StorageLevel
 
 from lapline.operators import laps as L
 from lapline.operators import pace as P
@@ -87,28 +89,49 @@ def stream_driver_trace(laps: DataFrame, drivers: DataFrame, races: DataFrame, f
     return _run(writer, available_now)
 
 
+SERIES_BUCKETS = 32
+
+
+def _series_bucket() -> Column:
+    return F.pmod(F.xxhash64(F.coalesce(F.col("driver_code"), F.lit(""))), F.lit(SERIES_BUCKETS)).cast("int")
+
+
 def stream_recompute(laps: DataFrame, drivers: DataFrame, races: DataFrame, compute: Compute, keys: list[str],
                      state: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep ``compute(clean laps)`` current per key while laps stream in, late ones included.
 
     ``compute`` maps clean laps to rows carrying ``keys``; it must give each
     key's rows from that key's laps alone (true of every per-series and
-    per-race operator).
+    per-race operator). Cleaning is row by row against static tables, so each
+    batch is cleaned once and the store holds clean laps, split by race and
+    by a hash bucket of the driver code. A batch re-reads only the store
+    folders its keys live in: whole races for race keys, the touched
+    series' buckets for series keys.
     """
     store = f"{state}/laps"
+    prune = ["race_id", "bucket"] if "driver_code" in keys else ["race_id"]
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("race_id").parquet(f"{store}/batch_id={batch_id}")
-        touched = L.clean_laps(batch, drivers, races).select(*keys).distinct()
-        stored = (
-            batch.sparkSession.read.schema(LAPS).option("basePath", store).parquet(store)
-            .filter(F.col("batch_id") <= batch_id)
-            .join(batch.select("race_id").distinct(), "race_id", "left_semi")
-            .drop("batch_id")
-        )
-        clean = L.clean_laps(stored, drivers, races).join(touched, keys, "left_semi")
-        compute(clean).write.mode("overwrite").parquet(f"{state}/rows/batch_id={batch_id}")
-        touched.write.mode("overwrite").parquet(f"{state}/keys/batch_id={batch_id}")
+        spark = batch.sparkSession
+        fresh = L.clean_laps(batch, drivers, races).withColumn("bucket", _series_bucket())
+        fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            fresh.write.mode("overwrite").partitionBy("race_id", "bucket").parquet(f"{store}/batch_id={batch_id}")
+            touched = fresh.select(*keys, *[c for c in prune if c not in keys]).distinct()
+            touched.write.mode("overwrite").parquet(f"{state}/keys/batch_id={batch_id}")
+            if touched.isEmpty():
+                return
+            stored = (
+                spark.read.option("basePath", store).parquet(store)
+                .filter(F.col("batch_id") <= batch_id)
+                .withColumn("race_id", F.col("race_id").cast("long"))
+                .join(touched.select(*prune).distinct(), prune, "left_semi")
+                .join(touched.select(*keys), keys, "left_semi")
+                .drop("batch_id", "bucket")
+            )
+            compute(stored).write.mode("overwrite").parquet(f"{state}/rows/batch_id={batch_id}")
+        finally:
+            fresh.unpersist()
 
     writer = laps.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
@@ -116,7 +139,7 @@ def stream_recompute(laps: DataFrame, drivers: DataFrame, races: DataFrame, comp
 
 def current_rows(spark: SparkSession, state: str, keys: list[str]) -> DataFrame:
     """Per key, the rows written by the latest batch that touched it."""
-    touched = spark.read.parquet(f"{state}/keys")
+    touched = spark.read.parquet(f"{state}/keys").withColumn("race_id", F.col("race_id").cast("long"))
     latest = touched.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
     rows = spark.read.parquet(f"{state}/rows")
     return rows.join(latest, keys + ["batch_id"], "left_semi").drop("batch_id")
