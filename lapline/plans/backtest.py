@@ -1,10 +1,12 @@
 """The fit-and-validate run: clean, estimate pit losses, cut stints, fit, predict, compare.
 
 The lap-level chain (series windows, stint windows) runs once on one hash
-exchange of the series key and is checkpointed to the shared checkpoint
-folder; the stint table, the model table, the lap-by-lap comparison and the
-totals are all derived from that checkpoint, so the laps are read once and a
-lost executor recomputes from the checkpoint rather than from the raw scan.
+exchange of the series key and is kept (memory, spilling to disk) while the
+lap-by-lap comparison is written and the per-stint table is built; the
+per-stint table is checkpointed to the shared checkpoint folder, and the stint
+table, the model table and the totals are written from that checkpoint. The
+laps are read once; a lost executor recomputes lost blocks from lineage, and
+nothing after the per-stint checkpoint depends on the raw scan.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from lapline.operators import laps as L
 from lapline.operators import scoring as C
@@ -31,12 +34,16 @@ def backtest_all(spark: SparkSession, root: str, out: str, index_origin: int = 0
     """
     checkpoint_root(spark)
     t = TimingTables(spark, root)
-    samples = S.stint_fit_sample(S.stint_segments(L.clean_laps(t.laps, t.drivers, t.races))).checkpoint()
-    rollup = S.stint_rollup(samples).checkpoint()
+    samples = S.stint_fit_sample(S.stint_segments(L.clean_laps(t.laps, t.drivers, t.races)))
+    samples = samples.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        C.actual_vs_predicted(samples, index_origin=index_origin).write.mode("overwrite").parquet(
+            f"{out}/actual_vs_predicted")
+        rollup = S.stint_rollup(samples).checkpoint()
+    finally:
+        samples.unpersist()
     S.stint_table(rollup).write.mode("overwrite").parquet(f"{out}/stint_table")
     S.stint_models(rollup).write.mode("overwrite").parquet(f"{out}/stint_models")
-    C.actual_vs_predicted(samples, index_origin=index_origin).write.mode("overwrite").parquet(
-        f"{out}/actual_vs_predicted")
     C.backtest_totals(rollup, index_origin).write.mode("overwrite").parquet(f"{out}/backtest_totals")
     return spark.read.parquet(f"{out}/backtest_totals")
 

@@ -5,9 +5,9 @@ results (stint models, pit losses, totals, rankings) are not append-only: a
 late lap can split or merge stints and move every model after it. Each
 micro-batch therefore
 
-1. cleans its laps and appends them to a lap store (Parquet, split by race
-   and series bucket, one folder per batch id, so a replayed batch
-   overwrites its own folder),
+1. cleans its laps and appends them to a lap store (Parquet, split into
+   shards by a hash of the key, one folder per batch id, so a replayed
+   batch overwrites its own folder),
 2. records the keys it touched (series or races),
 3. recomputes the batch operator for those keys from every stored lap of
    them, and
@@ -17,7 +17,7 @@ The current result is, per key, the rows of the latest batch that touched
 it. Writes are idempotent per batch id and the stream's checkpoint records
 which batches finished, so a stop and restart neither loses nor doubles
 anything. Recomputation is bounded by the touched keys: a series is one
-car's race, and the store is pruned by race and series bucket.
+car's race, and the store is pruned to the shards of the touched keys.
 
 Stateless operators (clean laps, caution tags per lap) need no store: each
 micro-batch's rows are final.
@@ -89,11 +89,12 @@ def stream_driver_trace(laps: DataFrame, drivers: DataFrame, races: DataFrame, f
     return _run(writer, available_now)
 
 
-SERIES_BUCKETS = 32
+STORE_SHARDS = 64
 
 
-def _series_bucket() -> Column:
-    return F.pmod(F.xxhash64(F.coalesce(F.col("driver_code"), F.lit(""))), F.lit(SERIES_BUCKETS)).cast("int")
+def _shard(keys: list[str]) -> Column:
+    """Store shard of a key: every lap of one key lands in one shard."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(STORE_SHARDS)).cast("int")
 
 
 def stream_recompute(laps: DataFrame, drivers: DataFrame, races: DataFrame, compute: Compute, keys: list[str],
@@ -103,31 +104,29 @@ def stream_recompute(laps: DataFrame, drivers: DataFrame, races: DataFrame, comp
     ``compute`` maps clean laps to rows carrying ``keys``; it must give each
     key's rows from that key's laps alone (true of every per-series and
     per-race operator). Cleaning is row by row against static tables, so each
-    batch is cleaned once and the store holds clean laps, split by race and
-    by a hash bucket of the driver code. A batch re-reads only the store
-    folders its keys live in: whole races for race keys, the touched
-    series' buckets for series keys.
+    batch is cleaned once and the store holds clean laps split into
+    ``STORE_SHARDS`` shards by a hash of the key. A batch re-reads only the
+    shards its touched keys live in, and writes at most ``STORE_SHARDS``
+    folders however many races it holds.
     """
     store = f"{state}/laps"
-    prune = ["race_id", "bucket"] if "driver_code" in keys else ["race_id"]
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = L.clean_laps(batch, drivers, races).withColumn("bucket", _series_bucket())
+        fresh = L.clean_laps(batch, drivers, races).withColumn("shard", _shard(keys))
         fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            fresh.write.mode("overwrite").partitionBy("race_id", "bucket").parquet(f"{store}/batch_id={batch_id}")
-            touched = fresh.select(*keys, *[c for c in prune if c not in keys]).distinct()
+            fresh.write.mode("overwrite").partitionBy("shard").parquet(f"{store}/batch_id={batch_id}")
+            touched = fresh.select(*keys, "shard").distinct()
             touched.write.mode("overwrite").parquet(f"{state}/keys/batch_id={batch_id}")
             if touched.isEmpty():
                 return
             stored = (
                 spark.read.option("basePath", store).parquet(store)
                 .filter(F.col("batch_id") <= batch_id)
-                .withColumn("race_id", F.col("race_id").cast("long"))
-                .join(touched.select(*prune).distinct(), prune, "left_semi")
+                .join(touched.select("shard").distinct(), "shard", "left_semi")
                 .join(touched.select(*keys), keys, "left_semi")
-                .drop("batch_id", "bucket")
+                .drop("batch_id", "shard")
             )
             compute(stored).write.mode("overwrite").parquet(f"{state}/rows/batch_id={batch_id}")
         finally:
@@ -139,7 +138,7 @@ def stream_recompute(laps: DataFrame, drivers: DataFrame, races: DataFrame, comp
 
 def current_rows(spark: SparkSession, state: str, keys: list[str]) -> DataFrame:
     """Per key, the rows written by the latest batch that touched it."""
-    touched = spark.read.parquet(f"{state}/keys").withColumn("race_id", F.col("race_id").cast("long"))
+    touched = spark.read.parquet(f"{state}/keys")
     latest = touched.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
     rows = spark.read.parquet(f"{state}/rows")
     return rows.join(latest, keys + ["batch_id"], "left_semi").drop("batch_id")
