@@ -120,6 +120,7 @@ def stream_recompute(laps: DataFrame, drivers: DataFrame, races: DataFrame, comp
             touched = fresh.select(*keys, "shard").distinct()
             touched.write.mode("overwrite").parquet(f"{state}/keys/batch_id={batch_id}")
             if touched.isEmpty():
+                compute(fresh.drop("shard")).write.mode("overwrite").parquet(f"{state}/rows/batch_id={batch_id}")
                 return
             stored = (
                 spark.read.option("basePath", store).parquet(store)

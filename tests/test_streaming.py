@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -53,3 +54,20 @@ def test_stream_with_restart_equals_batch(spark, data_dir, shuffled_files, tmp_p
     result = job(spark, root, out=out, laps_path=str(landing))
     problems = diff(spark_rows(result), spark_rows(expected(spark, root)))
     assert not problems, problems
+
+
+def test_batch_of_only_invalid_laps_changes_nothing(spark, data_dir, shuffled_files, tmp_path):
+    root = f"{data_dir}/sf0.001"
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # Made-up garbage file: real lap keys whose lap times are all unreadable.
+    bad = pq.read_table(shuffled_files[0]).slice(0, 50)
+    bad = bad.set_column(bad.schema.get_field_index("laptime"), "laptime",
+                         pa.array(["abc"] * bad.num_rows, pa.string()))
+    pq.write_table(bad, landing / "a_garbage.parquet")
+    out = str(tmp_path / "out")
+    live.live_stint_models_stream(spark, root, out=out, laps_path=str(landing))
+    for path in shuffled_files:
+        os.link(path, landing / path.name)
+    result = live.live_stint_models_stream(spark, root, out=out, laps_path=str(landing))
+    assert not diff(spark_rows(result), spark_rows(batch.stint_models(spark, root)))
