@@ -93,3 +93,52 @@ def stint_length_by_compound(rollup: DataFrame) -> DataFrame:
         F.max("total_laps").alias("max_total_laps"),
         F.count_if(positive("pitstopduration")).alias("n_ending_in_pit"),
     )
+
+
+def qualifying_vs_race_pace(clean: DataFrame, qualifyings: DataFrame) -> DataFrame:
+    """Per car and race: best qualifying time against best and mean clean race lap.
+
+    The best qualifying time is the quickest of the car's Q1-Q3 times (NaN
+    and NULL skipped). Cars without a qualifying row are left out; a car with
+    several qualifying rows (a feed error) keeps its quickest. ``race_gap_s``
+    is the best race lap minus the best qualifying lap.
+    """
+    quali = qualifyings.select(
+        "race_id", "driver_id", "position",
+        F.least(nan_to_null("q1laptime"), nan_to_null("q2laptime"), nan_to_null("q3laptime")).alias("_best"),
+    ).groupBy("race_id", "driver_id").agg(
+        F.min("_best").alias("best_quali_s"), F.min("position").alias("quali_position")
+    )
+    race = clean.groupBy("race_id", "driver_id").agg(
+        F.first("driver_code").alias("driver_code"),
+        F.min("lap_time_s").alias("best_race_lap_s"),
+        F.avg("lap_time_s").alias("mean_race_lap_s"),
+        F.count(F.lit(1)).alias("n_laps"),
+    )
+    return race.join(quali, ["race_id", "driver_id"], "inner").select(
+        "race_id", "driver_id", "driver_code", "quali_position", "best_quali_s", "best_race_lap_s",
+        "mean_race_lap_s", "n_laps", (F.col("best_race_lap_s") - F.col("best_quali_s")).alias("race_gap_s"),
+    )
+
+
+def retirement_rates(retirements: DataFrame, starterfields: DataFrame, races: DataFrame) -> DataFrame:
+    """Per season: starters, retirements from accidents and failures, and both per starter.
+
+    Starters are distinct drivers with a starter row in a race of the season.
+    """
+    starters = (
+        starterfields.join(races.select(F.col("id").alias("race_id"), "season"), "race_id")
+        .groupBy("season").agg(F.count_distinct("driver_id").alias("n_drivers"))
+    )
+    counts = retirements.groupBy("season").agg(
+        F.sum("accidents").alias("accidents"), F.sum("failures").alias("failures")
+    )
+    both = starters.join(counts, "season", "full")
+    return both.select(
+        "season",
+        F.coalesce("n_drivers", F.lit(0)).alias("n_drivers"),
+        F.coalesce("accidents", F.lit(0)).alias("accidents"),
+        F.coalesce("failures", F.lit(0)).alias("failures"),
+        F.try_divide(F.col("accidents"), F.col("n_drivers")).alias("accidents_per_driver"),
+        F.try_divide(F.col("failures"), F.col("n_drivers")).alias("failures_per_driver"),
+    )

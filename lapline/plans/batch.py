@@ -277,3 +277,13 @@ def season_backtest_accuracy(spark: SparkSession, root: str) -> DataFrame:
 
 def stint_length_by_compound(spark: SparkSession, root: str) -> DataFrame:
     return X.stint_length_by_compound(_rollup(TimingTables(spark, root)))
+
+
+def qualifying_vs_race_pace(spark: SparkSession, root: str) -> DataFrame:
+    t = TimingTables(spark, root)
+    return X.qualifying_vs_race_pace(_clean(t), t.qualifyings)
+
+
+def retirement_rates(spark: SparkSession, root: str) -> DataFrame:
+    t = TimingTables(spark, root)
+    return X.retirement_rates(t.retirements, t.starterfields, t.races)

@@ -499,6 +499,35 @@ SELECT race_id, driver_code, lap, position, lap_time_s, compound, tireage, is_pi
 LIVE_PIT_STOPS_STREAM = "WITH " + SEGMENTS + """
 SELECT race_id, driver_code, lap, pitstopduration, rolling_med, pit_loss_est_s FROM seg WHERE is_pit"""
 
+QUALIFYING_VS_RACE_PACE = "WITH " + CLEAN + """,
+q AS (
+  SELECT race_id, driver_id,
+         min(least(CASE WHEN NOT isnan(q1laptime) THEN q1laptime END, CASE WHEN NOT isnan(q2laptime) THEN q2laptime END,
+                   CASE WHEN NOT isnan(q3laptime) THEN q3laptime END)) AS best_quali_s,
+         min(position) AS quali_position
+  FROM qualifyings GROUP BY race_id, driver_id
+),
+r AS (
+  SELECT race_id, driver_id, any_value(driver_code) AS driver_code, min(lap_time_s) AS best_race_lap_s,
+         avg(lap_time_s) AS mean_race_lap_s, count(*) AS n_laps
+  FROM clean GROUP BY race_id, driver_id
+)
+SELECT r.race_id, r.driver_id, r.driver_code, q.quali_position, q.best_quali_s, r.best_race_lap_s,
+       r.mean_race_lap_s, r.n_laps, r.best_race_lap_s - q.best_quali_s AS race_gap_s
+FROM r JOIN q USING (race_id, driver_id)"""
+
+RETIREMENT_RATES = """
+WITH s AS (
+  SELECT r.season, count(DISTINCT f.driver_id) AS n_drivers
+  FROM starterfields f JOIN races r ON f.race_id = r.id GROUP BY r.season
+),
+c AS (SELECT season, sum(accidents) AS accidents, sum(failures) AS failures FROM retirements GROUP BY season)
+SELECT coalesce(s.season, c.season) AS season, coalesce(s.n_drivers, 0) AS n_drivers,
+       coalesce(c.accidents, 0) AS accidents, coalesce(c.failures, 0) AS failures,
+       CASE WHEN s.n_drivers <> 0 THEN c.accidents / s.n_drivers END AS accidents_per_driver,
+       CASE WHEN s.n_drivers <> 0 THEN c.failures / s.n_drivers END AS failures_per_driver
+FROM s FULL JOIN c ON s.season = c.season"""
+
 MODEL_BACKTEST_RUN = BACKTEST_TOTALS
 RACE_EXPLORATION = FASTEST_DRIVERS
 
@@ -557,6 +586,8 @@ STATEMENTS: dict[str, str] = {
     "season_backtest_accuracy": SEASON_BACKTEST_ACCURACY,
     "stint_length_by_compound": STINT_LENGTH_BY_COMPOUND,
     "model_backtest_run": MODEL_BACKTEST_RUN,
+    "qualifying_vs_race_pace": QUALIFYING_VS_RACE_PACE,
+    "retirement_rates": RETIREMENT_RATES,
     "race_csv_export": RACE_CSV_EXPORT,
     "incremental_csv_export": INCREMENTAL_CSV_EXPORT,
     "stint_model_store": STINT_MODEL_STORE,
