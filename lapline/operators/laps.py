@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapline.functions import nan_to_null, parse_decimal, positive, positive_number_text
+from lapline.functions import parse_decimal, positive, positive_number_text
 from lapline.operators.keys import ORDER, SERIES
 
 META_COLUMNS = [
@@ -248,6 +248,6 @@ def fastest_lap_per_race(clean: DataFrame) -> DataFrame:
 __all__ = [
     "CLEAN_COLUMNS", "META_COLUMNS", "ORDER", "clean_laps", "driver_code_collisions", "driver_laps",
     "driver_totals", "duplicate_lap_keys", "fastest_lap_per_race", "lap_count_check", "lap_preview",
-    "lap_quarantine", "laps_with_grid", "laps_with_meta", "nan_to_null", "series_laps", "tag_lap_outcomes",
+    "lap_quarantine", "laps_with_grid", "laps_with_meta", "series_laps", "tag_lap_outcomes",
     "unkeyed_laps",
 ]

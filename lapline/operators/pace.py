@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapline.operators.keys import ORDER, SERIES
+from lapline.operators.keys import SERIES
 from lapline.operators.laps import series_laps
 from lapline.operators.races import lap_cautions
 
@@ -50,7 +50,8 @@ def fastest_driver_traces(clean: DataFrame, fastest: DataFrame) -> DataFrame:
     )
 
 
-def race_max_lap(clean: DataFrame) -> DataFrame:
+def race_lap_range(clean: DataFrame) -> DataFrame:
+    """First and last recorded clean lap of each race."""
     return clean.groupBy("race_id").agg(F.min("lap").alias("min_lap"), F.max("lap").alias("max_lap"))
 
 
@@ -61,7 +62,7 @@ def driver_trace(clean: DataFrame, fcyphases: DataFrame) -> DataFrame:
     them in a left equi-join and keep their own count.
     """
     laps = series_laps(clean)
-    cautions = lap_cautions(fcyphases, race_max_lap(clean))
+    cautions = lap_cautions(fcyphases, race_lap_range(clean))
     return (
         laps.join(cautions, ["race_id", "lap"], "left")
         .select(
@@ -179,8 +180,8 @@ def caution_lap_share(trace: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "DEFAULT_K", "DEFAULT_SKIP_LAPS", "ORDER", "caution_lap_share", "compound_lap_share", "driver_trace",
+    "DEFAULT_K", "DEFAULT_SKIP_LAPS", "caution_lap_share", "compound_lap_share", "driver_trace",
     "fastest_driver_traces", "fastest_drivers", "grid_vs_pace", "lap_time_distribution",
-    "lap_time_quartiles_approx", "pace_rank", "race_max_lap", "race_median_lap_approx", "series_pace",
+    "lap_time_quartiles_approx", "pace_rank", "race_lap_range", "race_median_lap_approx", "series_pace",
     "team_race_pace",
 ]

@@ -84,16 +84,17 @@ def caution_phase_summary(fcyphases: DataFrame) -> DataFrame:
     )
 
 
-def lap_cautions(fcyphases: DataFrame, race_max_lap: DataFrame) -> DataFrame:
+def lap_cautions(fcyphases: DataFrame, lap_range: DataFrame) -> DataFrame:
     """Per ``(race_id, lap)`` covered by any phase: the sorted distinct phase types.
 
-    Ranges are expanded only up to the race's last recorded lap
-    and from its first (``race_max_lap``: ``race_id, min_lap, max_lap``), so a malformed range cannot
-    blow up the expansion. The result is keyed by ``(race_id, lap)``, which
-    spreads a long race across many join keys.
+    Ranges are expanded only between the race's first and last recorded lap
+    (``lap_range``: ``race_id, min_lap, max_lap``), so a malformed range
+    cannot blow up the expansion. Phases with a NULL bound or type cover
+    nothing. The result is keyed by ``(race_id, lap)``, which spreads a long
+    race across many join keys.
     """
     phases = fcyphases.filter(F.col("startlap").isNotNull() & F.col("endlap").isNotNull()).join(
-        race_max_lap, "race_id"
+        lap_range, "race_id"
     )
     hi = F.least(F.col("endlap"), F.col("max_lap"))
     lo = F.greatest(F.col("startlap"), F.col("min_lap"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapline.functions import nan_to_null, positive
+from lapline.functions import positive
 from lapline.operators.keys import ORDER, SERIES, STINT, ordered, running, whole
 from lapline.operators.laps import series_laps
 
@@ -266,7 +266,7 @@ def stint_fit_residuals(samples: DataFrame) -> DataFrame:
 
 __all__ = [
     "DEFAULT_PIT_LOSS_S", "DEFAULT_SLOW_MARGIN_S", "DEFAULT_WINDOW", "FIT_COLUMNS", "MODEL_COLUMNS",
-    "SUMMARY_COLUMNS", "TABLE_COLUMNS", "nan_to_null", "pit_loss_estimate", "stint_boundary_reasons",
+    "SUMMARY_COLUMNS", "TABLE_COLUMNS", "pit_loss_estimate", "rolling_median", "stint_boundary_reasons",
     "stint_fit_residuals", "stint_fit_sample", "stint_laps", "stint_models", "stint_pace_fit", "stint_rollup",
     "stint_segments", "stint_summary", "stint_table", "stints",
 ]

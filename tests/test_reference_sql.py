@@ -9,6 +9,7 @@ import pytest
 from compare import diff, duck, duck_rows, spark_rows
 from lapline.plans import backtest, batch, exploration, exports
 from lapline.plans.reference_sql import STATEMENTS
+from lapline.streaming import jobs as live
 
 JOBS = {name: getattr(batch, name) for name in STATEMENTS if hasattr(batch, name)}
 JOBS.update({
@@ -20,6 +21,7 @@ JOBS.update({
     "incremental_csv_export": exports.incremental_csv_export,
     "lap_quarantine": exports.lap_quarantine,
 })
+JOBS.update({name: getattr(live, name) for name in STATEMENTS if name.startswith("live_")})
 
 FOLDERS = ["sf0.001", "odd"]
 
