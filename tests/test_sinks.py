@@ -98,3 +98,24 @@ def test_quarantine_and_clean_partition_the_laps(spark, data_dir, tmp_path):
 def test_missing_table_is_an_error_naming_it(spark, tmp_path):
     with pytest.raises(MissingTableError, match="laps"):
         read_table(spark, str(tmp_path), "laps")
+
+
+def test_single_race_exploration_rewrites_only_its_tag(spark, data_dir, tmp_path):
+    from lapline.plans import exploration
+
+    root = f"{data_dir}/sf0.01"
+    out = str(tmp_path / "explore")
+    exports.race_csv_export(spark, root, f"{out}/csv")
+
+    def files():
+        return {d: sorted(f for f in os.listdir(os.path.join(out, "csv", d)) if f.endswith(".csv"))
+                for d in os.listdir(os.path.join(out, "csv")) if d.startswith("race_tag=")}
+
+    before = files()
+    ranked = exploration.explore_one_race(spark, root, out, season=2019, pattern="%Marina%")
+    assert 1 <= ranked.count() <= 4
+    after = files()
+    changed = [d for d in before if before[d] != after[d]]
+    assert len(changed) == 1 and set(after) == set(before)
+    assert read_race_csv(spark, f"{out}/csv").count() == exports.race_csv_export(
+        spark, root, str(tmp_path / "fresh")).count()
