@@ -16,29 +16,40 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _digit_at(c: Column, pos: Column) -> Column:
+    return F.substr(c, pos, F.lit(1)).between("0", "9")
+
+
+def is_plain_number_text(c: str | Column) -> Column:
+    """True when the text has only number characters and any point sits between two digits.
+
+    Together with a successful cast this is exactly the plain-number rule of
+    :func:`parse_decimal`.
+    """
+    c = col(c)
+    point = F.instr(c, ".")
+    point_ok = (point == 0) | (_digit_at(c, point - 1) & (point > 1) & _digit_at(c, point + 1))
+    return (F.translate(c, NUMBER_CHARS, "") == "") & point_ok
+
+
 def parse_decimal(c: str | Column) -> Column:
     """Text to double, or NULL unless the text is a plain, finite decimal number.
 
-    Plain means: optional sign, digits with an optional fraction (or a bare
-    fraction), optional exponent, surrounding white space allowed. A bare
-    ``try_cast`` also accepts ``1d``, ``0x1p3``, ``NaN`` and ``inf``; every one
-    of those holds a character outside :data:`NUMBER_CHARS`, so text is cast
-    only when nothing else is left after removing those characters. Among
-    such texts the cast accepts exactly the plain numbers. Overflowing
-    exponents become infinity and are rejected too. Built-in string functions
-    keep this inside generated code; a regular expression costs several times
-    more per row.
+    Plain means: optional sign, digits, an optional fraction (a point and
+    digits), an optional exponent, and surrounding white space. A bare
+    ``try_cast`` also accepts ``1d``, ``0x1p3``, ``NaN``, ``inf``, ``.5`` and
+    ``5.``; the first four hold a character outside :data:`NUMBER_CHARS`, the
+    last two a point without a digit on each side, so the text is cast only
+    when neither happens. Among such texts the cast accepts exactly the plain
+    numbers. Overflowing exponents become infinity and are rejected too.
+    Built-in string functions keep this inside generated code; a regular
+    expression costs several times more per row.
     """
     c = col(c)
-    value = F.when(F.translate(c, NUMBER_CHARS, "") == "", c.try_cast("double"))
+    value = F.when(is_plain_number_text(c), c.try_cast("double"))
     return F.when((value > -POS_INF) & (value < POS_INF), value)
 
 
-def is_plain_number_text(c: str | Column) -> Column:
-    """True when the text holds only characters of a plain number (see :func:`parse_decimal`)."""
-    return F.translate(col(c), NUMBER_CHARS, "") == ""
-
-
 def positive_number_text(c: str | Column) -> Column:
     """Filter form of ``parse_decimal(c) > 0``, evaluating the cast only where it matters.
 

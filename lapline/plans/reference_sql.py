@@ -17,9 +17,9 @@ _ORDER_DESC = ("lap DESC, position DESC, lap_time_s DESC, driver_id DESC NULLS L
                "tireage DESC NULLS LAST, pitstopduration DESC NULLS LAST, nextcompound DESC NULLS LAST, "
                "race_time_s DESC NULLS LAST")
 
-# Plain decimal text: optional sign, digits with optional fraction (or a bare
-# fraction), optional exponent, surrounding white space allowed.
-_NUMBER = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
+# Plain decimal text: optional sign, digits, optional fraction (point and
+# digits), optional exponent, surrounding white space allowed.
+_NUMBER = r"^\s*([+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*$"
 
 
 def _parse(column: str) -> str:
