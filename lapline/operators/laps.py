@@ -1,10 +1,18 @@
 """Lap loading, joining and cleaning.
 
-The joins to ``drivers`` and ``races`` are plain equi-joins. Spark broadcasts a
-dimension only when its statistics are under ``autoBroadcastJoinThreshold``
-(a size check on the files) and otherwise plans a sort-merge join, whose
-skewed partitions (one race can hold a large share of all laps) adaptive
-execution splits at run time.
+Laps meet ``races`` and ``drivers`` in one of two ways, chosen by a bounded
+row count of the two dimensions:
+
+* both hold at most ``BROADCAST_ROWS`` rows: each is broadcast and joined to
+  the laps map-side, so the laps are not shuffled for the join at all;
+* otherwise the laps join a *car dimension*: the distinct
+  ``(race_id, driver_id)`` pairs of the laps (a partial aggregation over two
+  columns, about one row per car and race) joined to both tables. The laps
+  then shuffle once, on a key whose largest group is one car's race, instead
+  of once per dimension with a whole race (possibly a large share of all
+  laps) on one key.
+
+A streaming lap source always uses the plain stream-static joins.
 """
 
 from __future__ import annotations
@@ -48,17 +56,41 @@ def _driver_facts(drivers: DataFrame) -> DataFrame:
     )
 
 
+# Largest dimension (rows) sent whole to every task.
+BROADCAST_ROWS = 1_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_facts(laps: DataFrame, race_facts: DataFrame, driver_facts: DataFrame, how: str = "inner",
+               max_rows: int | None = None) -> DataFrame:
+    """Join laps to per-race and per-driver facts, broadcasting them only when their size allows.
+
+    ``max_rows`` defaults to :data:`BROADCAST_ROWS`.
+    """
+    max_rows = BROADCAST_ROWS if max_rows is None else max_rows
+    if laps.isStreaming:
+        return laps.join(race_facts, "race_id", how).join(driver_facts, "driver_id", how)
+    if fits_broadcast(race_facts, max_rows) and fits_broadcast(driver_facts, max_rows):
+        return laps.join(F.broadcast(race_facts), "race_id", how).join(F.broadcast(driver_facts), "driver_id", how)
+    cars = (
+        laps.select("race_id", "driver_id").distinct()
+        .join(race_facts, "race_id", how)
+        .join(driver_facts, "driver_id", how)
+    )
+    return laps.join(cars, ["race_id", "driver_id"], "inner")
+
+
 def laps_with_meta(laps: DataFrame, drivers: DataFrame, races: DataFrame) -> DataFrame:
     """Every lap with its race and driver facts; laps without either drop.
 
     ``initials`` becomes ``driver_code``, ``name`` becomes ``driver_name`` and
     ``lapno`` becomes ``lap``. Text columns stay text.
     """
-    joined = (
-        laps.withColumnRenamed("lapno", "lap")
-        .join(_race_facts(races), "race_id", "inner")
-        .join(_driver_facts(drivers), "driver_id", "inner")
-    )
+    joined = join_facts(laps.withColumnRenamed("lapno", "lap"), _race_facts(races), _driver_facts(drivers))
     return joined.select(*META_COLUMNS)
 
 
@@ -113,8 +145,7 @@ def tag_lap_outcomes(laps: DataFrame, drivers: DataFrame, races: DataFrame) -> D
     driver_ids = drivers.select(F.col("id").alias("driver_id"), F.lit(True).alias("_driver_known"))
     t = parse_decimal("laptime")
     return (
-        laps.join(race_ids, "race_id", "left")
-        .join(driver_ids, "driver_id", "left")
+        join_facts(laps, race_ids, driver_ids, "left")
         .withColumn(
             "reason",
             F.when(F.col("_race_known").isNull(), "unknown_race")
