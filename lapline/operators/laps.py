@@ -60,9 +60,16 @@ def _driver_facts(drivers: DataFrame) -> DataFrame:
 BROADCAST_ROWS = 1_000_000
 
 
-def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def fit_broadcast(frames: list[DataFrame], max_rows: int) -> bool:
+    """True when every frame has at most ``max_rows`` rows.
+
+    One job counts all of them, each read at most ``max_rows + 1`` rows deep.
+    """
+    counts = None
+    for i, df in enumerate(frames):
+        one = df.limit(max_rows + 1).groupBy().count().select(F.lit(i).alias("i"), "count")
+        counts = one if counts is None else counts.unionByName(one)
+    return all(r["count"] <= max_rows for r in counts.collect())
 
 
 def join_facts(laps: DataFrame, race_facts: DataFrame, driver_facts: DataFrame, how: str = "inner",
@@ -74,7 +81,7 @@ def join_facts(laps: DataFrame, race_facts: DataFrame, driver_facts: DataFrame,
     max_rows = BROADCAST_ROWS if max_rows is None else max_rows
     if laps.isStreaming:
         return laps.join(race_facts, "race_id", how).join(driver_facts, "driver_id", how)
-    if fits_broadcast(race_facts, max_rows) and fits_broadcast(driver_facts, max_rows):
+    if fit_broadcast([race_facts, driver_facts], max_rows):
         return laps.join(F.broadcast(race_facts), "race_id", how).join(F.broadcast(driver_facts), "driver_id", how)
     cars = (
         laps.select("race_id", "driver_id").distinct()
