@@ -69,5 +69,11 @@ def live_pit_stops_stream(spark: SparkSession, root: str, out: str | None = None
 
 def live_fastest_drivers_stream(spark: SparkSession, root: str, out: str | None = None,
                                 laps_path: str | None = None, files_per_batch: int = 1) -> DataFrame:
-    return _recompute_job(spark, root, "live_fastest_drivers_stream", V.live_fastest_drivers, V.RACE_KEYS,
-                          out, laps_path, files_per_batch)
+    """Running top four per race: per-series means kept current, ranked when read.
+
+    A micro-batch recomputes only the series it touched, never a whole race;
+    the ranking runs over one row per series.
+    """
+    current = _recompute_job(spark, root, "live_fastest_drivers_stream", V.live_series_pace, V.SERIES_KEYS,
+                             out, laps_path, files_per_batch)
+    return V.rank_current_pace(current)

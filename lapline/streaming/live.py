@@ -161,9 +161,17 @@ def live_pit_stops(clean: DataFrame) -> DataFrame:
     )
 
 
-def live_fastest_drivers(clean: DataFrame) -> DataFrame:
-    return P.fastest_drivers(clean)
+def live_series_pace(clean: DataFrame) -> DataFrame:
+    return P.series_pace(clean)
+
+
+def rank_current_pace(current: DataFrame, k: int = P.DEFAULT_K) -> DataFrame:
+    """Top ``k`` series per race from the current per-series means."""
+    return (
+        P.pace_rank(current)
+        .filter(F.col("rank") <= k)
+        .select("race_id", "rank", "driver_code", "mean_lap_s", "n_laps")
+    )
 
 
 SERIES_KEYS = list(SERIES)
-RACE_KEYS = ["race_id"]
