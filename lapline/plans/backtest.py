@@ -37,14 +37,14 @@ def backtest_all(spark: SparkSession, root: str, out: str, index_origin: int = 0
     samples = S.stint_fit_sample(S.stint_segments(L.clean_laps(t.laps, t.drivers, t.races)))
     samples = samples.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        C.actual_vs_predicted(samples, index_origin=index_origin).write.mode("overwrite").parquet(
+        C.actual_vs_predicted(samples, index_origin=index_origin).write.parquet(
             f"{out}/actual_vs_predicted")
         rollup = S.stint_rollup(samples).checkpoint()
     finally:
         samples.unpersist()
-    S.stint_table(rollup).write.mode("overwrite").parquet(f"{out}/stint_table")
-    S.stint_models(rollup).write.mode("overwrite").parquet(f"{out}/stint_models")
-    C.backtest_totals(rollup, index_origin).write.mode("overwrite").parquet(f"{out}/backtest_totals")
+    S.stint_table(rollup).write.parquet(f"{out}/stint_table")
+    S.stint_models(rollup).write.parquet(f"{out}/stint_models")
+    C.backtest_totals(rollup, index_origin).write.parquet(f"{out}/backtest_totals")
     return spark.read.parquet(f"{out}/backtest_totals")
 
 

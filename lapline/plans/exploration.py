@@ -24,7 +24,7 @@ class EmptySelectionError(LookupError):
 
 
 def _store(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

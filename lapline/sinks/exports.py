@@ -1,8 +1,8 @@
 """Writers: per-race CSV folders, incremental export, the season-split model store.
 
-All writers use dynamic partition overwrite, so a rewrite replaces only the
-partitions (race tags, seasons) present in the data written and leaves the
-others. Files become visible only when Spark's commit protocol moves them out
+The CSV and season writers use dynamic partition overwrite, so a rewrite
+replaces only the partitions (race tags, seasons) present in the data written
+and leaves the others; other writers refuse to write into an existing folder. Files become visible only when Spark's commit protocol moves them out
 of the job's staging folder, so a failed job leaves no partial file behind in
 the visible folders.
 """
@@ -174,7 +174,6 @@ def write_lap_outcomes(tagged: DataFrame, path: str) -> None:
     """Store every laps row under ``outcome=clean`` or ``outcome=quarantine`` in one pass."""
     (
         tagged.withColumn("outcome", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
-        .write.mode("overwrite")
-        .partitionBy("outcome")
+        .write.partitionBy("outcome")
         .parquet(path)
     )

@@ -108,8 +108,11 @@ def read_sqlite_table(spark: SparkSession, db_path: str, table: str, partitions:
 
 def land_sqlite(spark: SparkSession, db_path: str, out_root: str, tables: Iterable[str] = tuple(TABLES),
                 partitions: int = 8) -> None:
-    """Copy each table of the SQLite file to ``{out_root}/{table}.parquet`` once."""
+    """Copy each table of the SQLite file to ``{out_root}/{table}.parquet`` once.
+
+    An existing table folder is an error, never replaced.
+    """
     for table in tables:
-        read_sqlite_table(spark, db_path, table, partitions).write.mode("overwrite").parquet(
+        read_sqlite_table(spark, db_path, table, partitions).write.parquet(
             f"{out_root.rstrip('/')}/{table}.parquet"
         )
