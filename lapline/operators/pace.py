@@ -50,19 +50,22 @@ def fastest_driver_traces(clean: DataFrame, fastest: DataFrame) -> DataFrame:
     )
 
 
-def race_lap_range(clean: DataFrame) -> DataFrame:
-    """First and last recorded clean lap of each race."""
-    return clean.groupBy("race_id").agg(F.min("lap").alias("min_lap"), F.max("lap").alias("max_lap"))
+def race_lap_range(laps: DataFrame, lap: str = "lap") -> DataFrame:
+    """First and last recorded lap number of each race (a partial aggregation)."""
+    return laps.groupBy("race_id").agg(F.min(lap).alias("min_lap"), F.max(lap).alias("max_lap"))
 
 
-def driver_trace(clean: DataFrame, fcyphases: DataFrame) -> DataFrame:
+def driver_trace(clean: DataFrame, fcyphases: DataFrame, lap_range: DataFrame | None = None) -> DataFrame:
     """Each series lap with its pit marker and the caution types covering that lap.
 
     Phases become ``(race_id, lap) -> cautions`` first, so the lap rows meet
-    them in a left equi-join and keep their own count.
+    them in a left equi-join and keep their own count. ``lap_range`` bounds
+    the expansion of phase ranges; any range covering the clean laps will do,
+    such as ``race_lap_range(laps, "lapno")`` over the raw table, which reads
+    two columns. By default it is taken from ``clean``.
     """
     laps = series_laps(clean)
-    cautions = lap_cautions(fcyphases, race_lap_range(clean))
+    cautions = lap_cautions(fcyphases, race_lap_range(clean) if lap_range is None else lap_range)
     return (
         laps.join(cautions, ["race_id", "lap"], "left")
         .select(

@@ -129,14 +129,16 @@ def fastest_driver_traces(spark: SparkSession, root: str, k: int = P.DEFAULT_K)
     return P.fastest_driver_traces(clean, P.fastest_drivers(clean, k))
 
 
+def _trace(t: TimingTables) -> DataFrame:
+    return P.driver_trace(_clean(t), t.fcyphases, P.race_lap_range(t.laps, "lapno"))
+
+
 def driver_trace(spark: SparkSession, root: str) -> DataFrame:
-    t = TimingTables(spark, root)
-    return P.driver_trace(_clean(t), t.fcyphases)
+    return _trace(TimingTables(spark, root))
 
 
 def caution_lap_share(spark: SparkSession, root: str) -> DataFrame:
-    t = TimingTables(spark, root)
-    return P.caution_lap_share(P.driver_trace(_clean(t), t.fcyphases))
+    return P.caution_lap_share(_trace(TimingTables(spark, root)))
 
 
 def lap_time_distribution(spark: SparkSession, root: str, skip_laps: int = P.DEFAULT_SKIP_LAPS) -> DataFrame:

@@ -82,7 +82,7 @@ def stream_driver_trace(laps: DataFrame, drivers: DataFrame, races: DataFrame, f
     """Each arriving clean lap with the caution types covering it (static phase table)."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = P.driver_trace(L.clean_laps(batch, drivers, races), fcyphases)
+        rows = P.driver_trace(L.clean_laps(batch, drivers, races), fcyphases, P.race_lap_range(batch, "lapno"))
         rows.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     writer = laps.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
