@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapline.operators.keys import SERIES
+from lapline.operators.keys import ORDER, SERIES
 from lapline.operators.laps import series_laps
 from lapline.operators.races import lap_cautions
 
@@ -41,11 +41,12 @@ def fastest_drivers(clean: DataFrame, k: int = DEFAULT_K) -> DataFrame:
 
 
 def fastest_driver_traces(clean: DataFrame, fastest: DataFrame) -> DataFrame:
-    """All clean laps of the ranked series, with their rank, in series order."""
+    """All clean laps of the ranked series, with their rank, sorted by race, rank and series order."""
     top = fastest.select(*SERIES, "rank")
     return (
         series_laps(clean)
         .join(top, SERIES, "inner")
+        .orderBy("race_id", "rank", *ORDER)
         .select("race_id", "rank", "driver_code", "lap", "position", "lap_time_s", "is_pit")
     )
 
