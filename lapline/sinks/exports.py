@@ -118,7 +118,8 @@ def export_incrementally(spark: SparkSession, rows: DataFrame, path: str, progre
                          n_batches: int = 4, stop_after: int | None = None) -> int:
     """Export race tags in batches, recording each finished batch; resumable.
 
-    Tags are assigned to ``n_batches`` batches by a hash of the tag. Before a
+    The progress table is created empty on the first run. Tags are assigned
+    to ``n_batches`` batches by a hash of the tag. Before a
     batch is written, tags whose recorded fingerprint equals the current one
     are dropped from it; after the batch's files are committed, its tags and
     fingerprints are appended to the progress table. A stop between the two steps only repeats that batch's write,
@@ -130,8 +131,9 @@ def export_incrementally(spark: SparkSession, rows: DataFrame, path: str, progre
     prints = export_fingerprints(rows).withColumn(
         "batch", F.pmod(F.xxhash64(F.coalesce("race_tag", F.lit(""))), F.lit(n_batches))
     ).checkpoint()
-    done = _read_progress(spark, progress_path)
-    pending = prints.join(done, ["race_tag", "fingerprint"], "left_anti") if done is not None else prints
+    spark.createDataFrame([], "race_tag string, fingerprint string").write.mode("append").parquet(progress_path)
+    done = spark.read.parquet(progress_path).select("race_tag", "fingerprint").distinct()
+    pending = prints.join(done, ["race_tag", "fingerprint"], "left_anti")
     batches = sorted(r["batch"] for r in pending.select("batch").distinct().collect())
     written = 0
     for batch in batches:
@@ -145,15 +147,6 @@ def export_incrementally(spark: SparkSession, rows: DataFrame, path: str, progre
     return written
 
 
-def _read_progress(spark: SparkSession, progress_path: str) -> DataFrame | None:
-    from pyspark.errors import AnalysisException
-
-    try:
-        return spark.read.parquet(progress_path).select("race_tag", "fingerprint").distinct()
-    except AnalysisException:
-        return None
-
-
 def write_by_season(df: DataFrame, path: str, seasons: Iterable[int] | None = None) -> None:
     """Store ``df`` split by season; replaces exactly the seasons written.
 
