@@ -9,25 +9,28 @@ plane, one id can be read, counted or located by touching one place per plane.
 
 from __future__ import annotations
 
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from lapline.llm.bpe import byte_alphabet
 from lapline.llm.text import read_vocabulary
 
 #: A block is closed once it holds this many ids; a document is never split.
 BLOCK_TOKENS = 1_000_000
 #: Bits between two stored counts of ones.
 STEP = 512
-CACHE_PIECES = 1_000_000
+#: Text pieces remembered by one Python worker.
+CACHE_PIECES = 1_500_000
 _BLOCK = "shard int, block int, n long, bits int, planes binary, ones binary, doc_ids array<long>, lengths array<long>"
 
 
@@ -111,35 +114,51 @@ class WaveletMatrix:
 
 
 class PieceIds(dict):
-    """Ids of each text piece between spaces, as bytes, worked out by the library when first asked for.
+    """Ids of each text piece that follows a space, as bytes, worked out by the library when first asked for.
 
     In a byte-level vocabulary that glues a space to the word after it, no
     token reaches over a border between a word and a space, so a text's pieces
-    can be encoded one by one. Keys start with that space.
+    can be encoded one by one. Pieces that begin or end with white space have
+    no such border and are None.
     """
 
-    simple_word = regex.compile(" [A-Za-z]+")
+    #: Letters of Latin-1 and punctuation: two words for the merges, whatever stands beside them.
+    plain = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,;:!?]*)")
 
     def __init__(self, spec: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(spec)
+        self.merge = self.tokenizer.model.tokenize
+        self.to_alphabet = str.maketrans(dict(enumerate(byte_alphabet())))
 
-    def __missing__(self, piece: str) -> bytes:
+    def __missing__(self, piece: str) -> bytes | None:
         if len(self) >= CACHE_PIECES:
             self.clear()
-        if self.simple_word.fullmatch(piece):
-            ids = [t.id for t in self.tokenizer.model.tokenize("Ġ" + piece[1:])]
+        if not piece or piece[0].isspace() or piece[-1].isspace():
+            packed = None
+        elif not (parts := self.plain.fullmatch(piece)):
+            packed = self._whole(" " + piece)
+        elif parts[2]:
+            packed = self[parts[1]] + self._merged(parts[2])
         else:
-            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        packed = self[piece] = np.array(ids, np.uint32).tobytes()
+            packed = self._merged(" " + piece)
+        self[piece] = packed
         return packed
 
+    def _merged(self, word: str) -> bytes:
+        word = word.encode().decode("latin-1").translate(self.to_alphabet)
+        return array("I", [t.id for t in self.merge(word)]).tobytes()
+
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
     def encode(self, text: str) -> bytes:
-        """Ids of a whole text as little-endian 32-bit integers."""
+        """Ids of a whole text as 32-bit integers."""
         first, *rest = text.split(" ")
-        if "" in rest or "\n" in text and regex.search(r"\s\s", text) or regex.search(r"[^\S \n]", text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
-        return b"".join([self[first], *(self[" " + piece] for piece in rest)])
+        parts = list(map(self.__getitem__, rest))
+        if None in parts or first[-1:].isspace():
+            return self._whole(text)
+        return self._whole(first) + b"".join(parts)
 
 
 @lru_cache(maxsize=2)
