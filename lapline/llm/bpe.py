@@ -31,6 +31,8 @@ from lapline.llm.text import pieces, read_vocabulary
 
 #: Text pieces and token pairs remembered by one Python worker.
 CACHE_PIECES, CACHE_PAIRS = 1_000_000, 1_000_000
+#: Texts put together at once.
+DECODED_ROWS = 200
 #: Stands for the end of a word inside the encoder; not in the byte alphabet.
 _END = "\n"
 
@@ -212,7 +214,8 @@ def decode(ids: Column, vocabulary_path: str) -> Column:
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = _worker_ids(spec).bpe
         for batch in batches:
-            lengths = np.asarray(batch.value_lengths().fill_null(0))
-            yield bpe.decode(np.asarray(batch.flatten(), np.int64), np.cumsum(lengths))
+            slices = [batch.slice(at, DECODED_ROWS) for at in range(0, len(batch), DECODED_ROWS)]
+            texts = [bpe.decode(np.asarray(s.flatten(), np.int64), np.cumsum(s.value_lengths())) for s in slices]
+            yield pa.concat_arrays(texts) if texts else pa.array([], pa.string())
 
     return decoded(F.coalesce(ids, F.array().cast("array<int>")))

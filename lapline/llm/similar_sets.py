@@ -12,8 +12,8 @@ Empty segments file nothing. A set whose other segments are too few for the
 guarantee files again under another division of the hashes, where it meets the
 other sets with this problem, as no pair is lost unless both have it.
 
-Texts that share a key are then verified: first each with the set that it
-shares most keys with, then those that still lie in different components.
+Texts that share a key are then verified: first each with one set that looks
+closest, then those that still lie in different components.
 Widely shared keys, such as those of a common passage, are skipped by sets
 that have enough others for the guarantee.
 """
@@ -25,7 +25,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -41,7 +41,7 @@ DIVISIONS = 12
 #: A key shared by more sets than this is widely shared.
 WIDE = 64
 #: Bits of the sketch that rules out most pairs before their texts are compared.
-SKETCH_BITS = 512
+SKETCH_BITS = 2048
 #: Most texts compared with one other text in one task.
 TEXTS = 1000
 #: Most document ids that are sent to every executor; beyond it documents are shuffled to them.
@@ -246,13 +246,15 @@ def connected(links: DataFrame) -> DataFrame:
         small.where("u != v").distinct().write.parquet(f"{folder}/{step}")
 
 
-def _may_be_similar(a: str, b: str) -> Column:
-    """What sizes and sketches say of a pair."""
-    sizes = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
-    words = range(1, SKETCH_BITS // 8, 8)
-    word = lambda side, at: F.conv(F.hex(F.substring(f"{side}.sketch", at, 8)), 16, -10).cast("long")
-    differ = sum((F.bit_count(word(a, at).bitwiseXOR(word(b, at))) for at in words), F.lit(0))
-    return (F.least(f"{a}.n_shingles", f"{b}.n_shingles") * 4 >= F.greatest(f"{a}.n_shingles", f"{b}.n_shingles") * 3) & (differ * 7 <= sizes)
+def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs that may be similar by their sizes and sketches, with the least number of shingles in which they differ."""
+    for batch in batches:
+        sizes = np.asarray(batch["size_a"]), np.asarray(batch["size_b"])
+        sketches = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint64).reshape(len(batch), -1) for c in ("sketch_a", "sketch_b"))
+        differ = np.bitwise_count(np.bitwise_xor(*sketches)).sum(axis=1, dtype=np.int64)
+        near = (np.minimum(*sizes) * 4 >= np.maximum(*sizes) * 3) & (differ * 7 <= sum(sizes))
+        names = ["a", "b", "doc_a", "doc_b"]
+        yield pa.RecordBatch.from_arrays([*(batch[c] for c in names), pa.array(differ)], [*names, "differ"]).filter(pa.array(near))
 
 
 def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -314,14 +316,15 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     filed.groupBy("bucket").applyInArrow(_shared_keys, "keys long, sets array<long>, spares array<short>").write.parquet(f"{folder}/groups")
     groups = spark.read.parquet(f"{folder}/groups")
 
-    def with_texts(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(sets.alias("x"), F.col("a") == F.col("x.set")).join(sets.alias("y"), F.col("b") == F.col("y.set"))
-        return both.where(_may_be_similar("x", "y")).select("a", "b", F.col("x.doc_id").alias("doc_a"), F.col("y.doc_id").alias("doc_b"))
+    def close(pairs: DataFrame) -> DataFrame:
+        side = lambda x: sets.select(F.col("set").alias(x), *(F.col(c).alias(f"{d}_{x}") for c, d in (("doc_id", "doc"), ("n_shingles", "size"), ("sketch", "sketch"))))
+        both = pairs.join(side("a"), "a").join(side("b"), "b")
+        return both.mapInArrow(_close_pairs, "a long, b long, doc_a long, doc_b long, differ long")
 
-    # First each set with the one that it shares most keys with, of those that come first in a group.
-    members = groups.select("keys", F.col("sets")[0].alias("a"), F.explode("sets").alias("b")).where("a != b")
-    closest = members.groupBy("b", "a").agg(F.sum("keys").alias("keys")).groupBy("b").agg(F.max_by("a", F.struct("keys", "a")).alias("a"))
-    _verified(docs, with_texts(closest)).write.parquet(f"{folder}/links")
+    # First each set with the closest of those that come first in a group of its own.
+    firsts = groups.select(F.col("sets")[0].alias("a"), F.explode("sets").alias("b")).where("a != b").distinct()
+    closest = close(firsts).groupBy("b").agg(F.min_by(F.struct("a", "doc_a", "doc_b"), F.struct("differ", "a")).alias("pair"))
+    _verified(docs, closest.select("b", "pair.*")).write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
     labels = connected(links)
 
@@ -334,7 +337,7 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     open_groups = apart.groupBy("group").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("group")
     details = apart.join(open_groups, "group").join(sets, "set").groupBy("group").agg(F.collect_set(F.struct("set", "label", "n_shingles", "sketch")).alias("members"))
     pairs = details.select("members").mapInArrow(_open_pairs, "a long, b long").distinct()
-    _verified(docs, with_texts(pairs)).write.mode("append").parquet(f"{folder}/links")
+    _verified(docs, close(pairs)).write.mode("append").parquet(f"{folder}/links")
     labels = connected(spark.read.parquet(f"{folder}/links"))
 
     labelled = sets.join(labels, F.col("set") == F.col("node"), "left").select("set", F.coalesce("label", "set").alias("label"), "doc_id")
