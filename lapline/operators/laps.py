@@ -61,15 +61,8 @@ BROADCAST_ROWS = 1_000_000
 
 
 def fit_broadcast(frames: list[DataFrame], max_rows: int) -> bool:
-    """True when every frame has at most ``max_rows`` rows.
-
-    One job counts all of them, each read at most ``max_rows + 1`` rows deep.
-    """
-    counts = None
-    for i, df in enumerate(frames):
-        one = df.limit(max_rows + 1).groupBy().count().select(F.lit(i).alias("i"), "count")
-        counts = one if counts is None else counts.unionByName(one)
-    return all(r["count"] <= max_rows for r in counts.collect())
+    """True when every frame has at most ``max_rows`` rows; each task sends one count."""
+    return all(df.count() <= max_rows for df in frames)
 
 
 def join_facts(laps: DataFrame, race_facts: DataFrame, driver_facts: DataFrame, how: str = "inner",

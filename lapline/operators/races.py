@@ -78,7 +78,9 @@ def caution_phase_summary(fcyphases: DataFrame) -> DataFrame:
         F.count_if(F.col("type") == "VSC").alias("n_vsc"),
         F.count_if(F.col("startlap").isNull() | F.col("endlap").isNull()).alias("n_open"),
     )
-    return counts.join(islands, "race_id", "left").select(
+    # Phases without a race id form a group of their own, which must find its islands too.
+    islands = islands.withColumnRenamed("race_id", "_race_id")
+    return counts.join(islands, F.col("race_id").eqNullSafe(F.col("_race_id")), "left").select(
         "race_id", "n_sc", "n_vsc", "n_open",
         F.coalesce("covered_laps", F.lit(0)).cast("long").alias("covered_laps"),
     )

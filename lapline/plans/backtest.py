@@ -93,7 +93,7 @@ def stint_model_store(spark: SparkSession, root: str, path: str | None = None) -
     """Store all seasons' models split by season and return the stored table read back."""
     path = path or work_dir(spark, "stint_model_store")
     store_stint_models(spark, root, path)
-    return spark.read.parquet(path).select("season", *S.MODEL_COLUMNS)
+    return spark.read.parquet(path).select(F.col("season").cast("long"), *S.MODEL_COLUMNS)
 
 
 __all__ = [

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapline.functions import race_tag
 from lapline.operators import laps as L
 from lapline.operators import pace as P
 from lapline.operators import races as R
@@ -76,14 +77,18 @@ def explore_one_race(spark: SparkSession, root: str, out: str, season: int = 201
                      pattern: str | None = "%Marina%", k: int = P.DEFAULT_K) -> DataFrame:
     """Rank the fastest drivers of the race chosen by season and pattern; write its CSV folder.
 
-    The race filter reaches the Parquet scan of ``laps``. The CSV write replaces
-    only this race's tag folder under ``out``.
+    The CSV write replaces the race's tag folder under ``out``. Races of one
+    track and season share that folder, so all of them are written; only the
+    chosen race is ranked, and its filter reaches the Parquet scan of ``laps``.
     """
     t = TimingTables(spark, root)
     race_id, matched = pick_one_race(t.races, season, pattern)
-    laps = t.laps.filter(F.col("race_id") == race_id)
-    clean = L.clean_laps(laps, t.drivers, t.races)
-    write_race_csv(race_csv_rows(clean, t.starterfields), f"{out}/csv")
+    tagged = t.races.withColumn("_tag", race_tag())
+    tag = tagged.filter(F.col("id") == race_id).select("_tag")
+    same_tag = tagged.join(F.broadcast(tag.withColumnRenamed("_tag", "_own")), F.col("_tag").eqNullSafe(F.col("_own")), "left_semi")
+    in_folder = L.clean_laps(t.laps, t.drivers, same_tag.drop("_tag"))
+    write_race_csv(race_csv_rows(in_folder, t.starterfields), f"{out}/csv")
+    clean = L.clean_laps(t.laps.filter(F.col("race_id") == race_id), t.drivers, t.races)
     return P.fastest_drivers(clean, k).select(
         "race_id", F.lit(matched).alias("matched"), "rank", "driver_code", "mean_lap_s"
     )

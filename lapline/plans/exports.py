@@ -9,6 +9,7 @@ from lapline.operators import laps as L
 from lapline.session import work_dir
 from lapline.sinks.exports import (
     export_incrementally,
+    latest_exports,
     race_csv_rows,
     read_race_csv,
     write_lap_outcomes,
@@ -38,7 +39,9 @@ def incremental_csv_export(spark: SparkSession, root: str, out: str | None = Non
     """
     out = out or work_dir(spark, "incremental_csv_export")
     export_incrementally(spark, _csv_rows(spark, root), f"{out}/csv", f"{out}/progress", n_batches, stop_after)
-    return read_race_csv(spark, f"{out}/csv").select(
+    live = latest_exports(spark, f"{out}/progress").filter("fingerprint is not null").select(F.col("race_tag").alias("_tag"))
+    rows = read_race_csv(spark, f"{out}/csv")
+    return rows.join(live, rows["race_tag"].eqNullSafe(live["_tag"]), "left_semi").select(
         "race_tag", "race_id", "driver_code", "lap", "position", "lap_time_s"
     )
 

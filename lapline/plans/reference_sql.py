@@ -185,7 +185,7 @@ WITH covered AS (
 SELECT f.race_id, count(*) FILTER (WHERE type = 'SC') AS n_sc, count(*) FILTER (WHERE type = 'VSC') AS n_vsc,
        count(*) FILTER (WHERE startlap IS NULL OR endlap IS NULL) AS n_open,
        coalesce(any_value(c.covered_laps), 0) AS covered_laps
-FROM fcyphases f LEFT JOIN covered c USING (race_id) GROUP BY f.race_id"""
+FROM fcyphases f LEFT JOIN covered c ON f.race_id IS NOT DISTINCT FROM c.race_id GROUP BY f.race_id"""
 
 RACE_TAG_COLLISIONS = """
 SELECT race_tag, count(*) AS n_races, list_sort(list(id)) AS race_ids FROM (

@@ -19,15 +19,21 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, shared_dir: str | None = None,
+                  **conf: str) -> SparkSession:
     """Create (or reuse) a session with the library's defaults.
 
+    ``shared_dir`` is a folder that all executors can reach, for checkpoints
+    and intermediate tables; only a local session can do without one.
+
     On a cluster, pass the cluster's master and a shuffle partition count sized
     so that one partition of the largest shuffle fits in executor memory.
     """
     builder = SparkSession.builder.master(master).appName("lapline")
     settings = dict(DEFAULT_CONF)
     settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shared_dir:
+        settings["spark.checkpoint.dir"] = shared_dir
     settings.update(conf)
     for key, value in settings.items():
         builder = builder.config(key, value)
@@ -37,16 +43,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, also used for tables that a job writes for itself.
 
-    When the setting is absent (a local run), a fresh folder is made and
-    registered, so ``DataFrame.checkpoint`` and the writers below have a home.
+    A session without the setting gets a temporary folder if it runs on one
+    machine. On a cluster its executors would not share such a folder, so
+    there the missing setting is an error.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="lapline-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")

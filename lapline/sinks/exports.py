@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from lapline.functions import race_tag
-from lapline.session import checkpoint_root
+from lapline.session import work_dir
 
 CSV_COLUMNS = [
     "race_tag", "season", "date", "location", "nolaps", "tracklength", "driver_id", "driver_code",
@@ -114,26 +114,41 @@ def export_fingerprints(rows: DataFrame) -> DataFrame:
     )
 
 
+def latest_exports(spark: SparkSession, progress_path: str) -> DataFrame:
+    """The last recorded fingerprint of each race tag; NULL for a tag that has left the input."""
+    latest = F.max_by("fingerprint", F.struct("run", "recorded_at")).alias("fingerprint")
+    return spark.read.parquet(progress_path).groupBy("race_tag").agg(latest)
+
+
 def export_incrementally(spark: SparkSession, rows: DataFrame, path: str, progress_path: str,
                          n_batches: int = 4, stop_after: int | None = None) -> int:
     """Export race tags in batches, recording each finished batch; resumable.
 
-    The progress table is created empty on the first run. Tags are assigned
-    to ``n_batches`` batches by a hash of the tag. Before a
-    batch is written, tags whose recorded fingerprint equals the current one
-    are dropped from it; after the batch's files are committed, its tags and
-    fingerprints are appended to the progress table. A stop between the two steps only repeats that batch's write,
-    which replaces the same tag folders, so nothing is lost or doubled.
+    The rows are stored once, and fingerprints and batches are read from there.
+    Tags are assigned to ``n_batches`` batches by a hash of the tag. A tag is
+    written unless its latest record has the current fingerprint; after the
+    batch's files are committed, its tags and fingerprints are recorded. A stop
+    between the two steps only repeats that batch's write, which replaces the
+    same tag folders, so nothing is lost or doubled. A tag that is no longer in
+    the input is recorded as gone, and readers leave its folder out.
     ``stop_after`` ends the run after that many written batches (a planned
     stop). Returns the number of batches written in this run.
     """
-    checkpoint_root(spark)
+    stored = work_dir(spark, "export-rows")
+    rows.write.parquet(stored)
+    rows = spark.read.parquet(stored)
     prints = export_fingerprints(rows).withColumn(
         "batch", F.pmod(F.xxhash64(F.coalesce("race_tag", F.lit(""))), F.lit(n_batches))
-    ).checkpoint()
-    spark.createDataFrame([], "race_tag string, fingerprint string").write.mode("append").parquet(progress_path)
-    done = spark.read.parquet(progress_path).select("race_tag", "fingerprint").distinct()
-    pending = prints.join(done, ["race_tag", "fingerprint"], "left_anti")
+    )
+    record = "race_tag string, fingerprint string, run long, recorded_at timestamp"
+    spark.createDataFrame([], record).write.mode("append").parquet(progress_path)
+    run = (spark.read.parquet(progress_path).agg(F.max("run")).first()[0] or 0) + 1
+    done = latest_exports(spark, progress_path).select(F.col("race_tag").alias("_tag"), F.col("fingerprint").alias("_done")).checkpoint()
+    same_tag = F.col("race_tag").eqNullSafe(F.col("_tag"))
+    pending = prints.join(done, same_tag & (F.col("fingerprint") == F.col("_done")), "left_anti").checkpoint()
+    stamp = [F.lit(run).cast("long").alias("run"), F.current_timestamp().alias("recorded_at")]
+    gone = done.filter("_done is not null").join(prints.select("race_tag"), same_tag, "left_anti")
+    gone.select(F.col("_tag").alias("race_tag"), F.lit(None).cast("string").alias("fingerprint"), *stamp).write.mode("append").parquet(progress_path)
     batches = sorted(r["batch"] for r in pending.select("batch").distinct().collect())
     written = 0
     for batch in batches:
@@ -142,7 +157,7 @@ def export_incrementally(spark: SparkSession, rows: DataFrame, path: str, progre
         todo = pending.filter(F.col("batch") == batch).select("race_tag", "fingerprint")
         write_race_csv(rows.join(todo.select("race_tag"), rows["race_tag"].eqNullSafe(todo["race_tag"]),
                                  "left_semi"), path)
-        todo.write.mode("append").parquet(progress_path)
+        todo.select("*", *stamp).write.mode("append").parquet(progress_path)
         written += 1
     return written
 
@@ -150,17 +165,22 @@ def export_incrementally(spark: SparkSession, rows: DataFrame, path: str, progre
 def write_by_season(df: DataFrame, path: str, seasons: Iterable[int] | None = None) -> None:
     """Store ``df`` split by season; replaces exactly the seasons written.
 
-    With ``seasons`` given, only those seasons' rows are written (and only
-    those stored seasons replaced); others stay as they are.
+    With ``seasons`` given, each of their folders is replaced, by an empty one
+    if it has no rows now; other stored seasons stay as they are. A race's rows
+    are spread over tasks by driver.
     """
-    out = df if seasons is None else df.filter(F.col("season").isin(list(seasons)))
-    (
-        out.repartition("season", "race_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("season")
-        .parquet(path)
-    )
+    if seasons is None:
+        (
+            df.repartition("season", "race_id", "driver_code")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("season")
+            .parquet(path)
+        )
+        return
+    for season in sorted(set(seasons)):
+        rows = df.filter(F.col("season") == season).drop("season")
+        rows.write.mode("overwrite").parquet(f"{path}/season={season}")
 
 
 def write_lap_outcomes(tagged: DataFrame, path: str) -> None:

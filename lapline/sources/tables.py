@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from lapline.sources.schemas import TABLES
@@ -34,6 +35,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path of any store that Spark reads is a folder of part files."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(hadoop_path) and files.getFileStatus(hadoop_path).isDirectory()
+
+
+def check_table(spark: SparkSession, root: str, name: str) -> None:
+    """Raise :class:`MissingTableError` unless the stored table has the declared columns; reads footers only."""
+    path = table_path(root, name)
+    try:
+        stored = spark.read.parquet(path).columns
+    except (PySparkException, Py4JJavaError) as exc:
+        raise MissingTableError(f"timing table '{name}' cannot be read at {path}: {exc}") from exc
+    if missing := [c for c in TABLES[name].names if c not in stored]:
+        raise MissingTableError(f"timing table '{name}' at {path} lacks the columns {', '.join(missing)}")
+
+
 @dataclass(frozen=True)
 class TimingTables:
     """The timing tables of one data folder, read lazily by name."""
@@ -49,6 +68,7 @@ class TimingTables:
 
 def timing_scan(spark: SparkSession, root: str,
                 names: tuple[str, ...] = ("laps", "drivers", "races", "starterfields", "fcyphases")) -> DataFrame:
-    """Open every named table (an error if any is missing) and return ``laps`` as stored."""
-    frames = {name: read_table(spark, root, name) for name in names}
-    return frames["laps"] if "laps" in frames else read_table(spark, root, "laps")
+    """Check every named table (an error if any is missing or unreadable) and return ``laps`` as stored."""
+    for name in names:
+        check_table(spark, root, name)
+    return read_table(spark, root, "laps")

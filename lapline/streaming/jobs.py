@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lapline.session import checkpoint_root, work_dir
-from lapline.sources.tables import TimingTables
+from lapline.sources.tables import TimingTables, is_folder, table_path
 from lapline.streaming import live as V
 
 CLEAN_STREAM_COLUMNS = ["race_id", "driver_code", "lap", "position", "lap_time_s", "compound", "tireage", "is_pit"]
@@ -24,6 +24,8 @@ def _setup(spark: SparkSession, root: str, name: str, out: str | None, laps_path
     t = TimingTables(spark, root)
     if laps_path:
         stream = V.lap_stream(spark, laps_path, "*.parquet", files_per_batch)
+    elif is_folder(spark, table_path(root, "laps")):
+        stream = V.lap_stream(spark, table_path(root, "laps"), "*.parquet", files_per_batch)
     else:
         stream = V.lap_stream(spark, root, "laps.parquet", files_per_batch)
     return t, stream, out

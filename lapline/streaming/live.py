@@ -118,18 +118,20 @@ def stream_recompute(laps: DataFrame, drivers: DataFrame, races: DataFrame, comp
         try:
             fresh.write.mode("overwrite").partitionBy("shard").parquet(f"{store}/batch_id={batch_id}")
             touched = fresh.select(*keys, "shard").distinct()
-            touched.write.mode("overwrite").parquet(f"{state}/keys/batch_id={batch_id}")
-            if touched.isEmpty():
-                compute(fresh.drop("shard")).write.mode("overwrite").parquet(f"{state}/rows/batch_id={batch_id}")
-                return
-            stored = (
-                spark.read.option("basePath", store).parquet(store)
-                .filter(F.col("batch_id") <= batch_id)
-                .join(touched.select("shard").distinct(), "shard", "left_semi")
-                .join(touched.select(*keys), keys, "left_semi")
-                .drop("batch_id", "shard")
-            )
+            shards = [r["shard"] for r in touched.select("shard").distinct().collect()]
+            if shards:
+                # Literal values, so that only these folders are listed and read.
+                stored = (
+                    spark.read.option("basePath", store).parquet(store)
+                    .filter((F.col("batch_id") <= batch_id) & F.col("shard").isin(shards))
+                    .join(touched.select(*keys), keys, "left_semi")
+                    .drop("batch_id", "shard")
+                )
+            else:
+                stored = fresh.drop("shard")
             compute(stored).write.mode("overwrite").parquet(f"{state}/rows/batch_id={batch_id}")
+            # Readers follow the keys, so these come last: until then the earlier result stands.
+            touched.write.mode("overwrite").parquet(f"{state}/keys/batch_id={batch_id}")
         finally:
             fresh.unpersist()
 
