@@ -329,8 +329,11 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     labels = connected(links)
 
     # Then what still lies apart. Sets with enough other keys leave the widely shared ones.
-    wide = groups.where(F.size("sets") > WIDE).select("keys", F.inline(F.arrays_zip("sets", "spares")))
-    bound = wide.groupBy("sets").agg(F.sum("keys").alias("keys"), F.min("spares").alias("spares")).where("keys > spares").select(F.col("sets").alias("set"), F.lit(True).alias("bound"))
+    # One that could not do without its keys in widely shared groups stays in them.
+    filed_in = groups.select("keys", (F.size("sets") > WIDE).alias("wide"), F.inline(F.arrays_zip("sets", "spares")))
+    wide_keys = F.sum(F.when(F.col("wide"), F.col("keys")).otherwise(0))
+    bound = filed_in.groupBy("sets").agg(wide_keys.alias("keys"), F.min("spares").alias("spares")).where("keys > spares")
+    bound = bound.select(F.col("sets").alias("set"), F.lit(True).alias("bound"))
     apart = groups.select(F.xxhash64("sets").alias("group"), (F.size("sets") > WIDE).alias("wide"), F.explode("sets").alias("set"))
     apart = apart.join(bound, "set", "left").where("not wide or bound").join(labels, F.col("set") == F.col("node"), "left")
     apart = apart.select("group", "set", F.coalesce("label", "set").alias("label"))
