@@ -3,8 +3,8 @@
 All of this is windows over the series ``(race_id, driver_code)`` and over
 stints ``(race_id, driver_code, stint_no)``. Both are satisfied by one hash
 exchange on the series key, and the stint windows share one sort. A series is
-one car's race (or a few cars sharing initials), so no window partition grows
-with the size of the data.
+one car's race, or that of all cars in it that share initials; in a race with a
+very large field the largest series grows with the field.
 """
 
 from __future__ import annotations

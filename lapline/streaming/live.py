@@ -16,8 +16,8 @@ micro-batch therefore
 The current result is, per key, the rows of the latest batch that touched
 it. Writes are idempotent per batch id and the stream's checkpoint records
 which batches finished, so a stop and restart neither loses nor doubles
-anything. Recomputation is bounded by the touched keys: a series is one
-car's race, and the store is pruned to the shards of the touched keys.
+anything. Recomputation covers the touched keys only, and only the shards of the store
+that hold them are read.
 
 Stateless operators (clean laps, caution tags per lap) need no store: each
 micro-batch's rows are final.
