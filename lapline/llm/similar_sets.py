@@ -13,7 +13,8 @@ guarantee files again under another division of the hashes, where it meets the
 other sets with this problem, as no pair is lost unless both have it.
 
 Texts that share a key are then verified: first each with one set that looks
-closest, then those that still lie in different components.
+closest, then each component with its closest neighbour, and at last all pairs
+that still lie in different components.
 Widely shared keys, such as those of a common passage, are skipped by sets
 that have enough others for the guarantee.
 """
@@ -279,19 +280,37 @@ def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return texts.groupBy("a", "part").applyInArrow(compare, "a long, b long")
 
 
-def _open_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of each group that lie in different components and may be similar."""
-    for batch in batches:
-        found: set[tuple[int, int]] = set()
-        for members in batch.column(0).to_pylist():
-            names, labels, sizes = (np.array([m[k] for m in members], np.int64) for k in ("set", "label", "n_shingles"))
-            sketches = np.frombuffer(b"".join(m["sketch"] for m in members), np.uint64).reshape(len(members), -1)
-            for i in range(len(members) - 1):
-                rest = slice(i + 1, None)
-                near = (labels[rest] != labels[i]) & (np.minimum(sizes[rest], sizes[i]) * 4 >= np.maximum(sizes[rest], sizes[i]) * 3)
-                near &= np.bitwise_count(sketches[rest] ^ sketches[i]).sum(axis=1, dtype=np.int64) * 7 <= sizes[rest] + sizes[i]
-                found.update((int(min(names[i], n)), int(max(names[i], n))) for n in names[rest][near])
-        yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+def _open_pairs(closest: bool):
+    """Pairs of each group that lie in different components and may be similar.
+
+    With ``closest``, each component but the group's largest names only the
+    pair with the fewest differences.
+    """
+
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: set[tuple[int, int]] = set()
+            least: dict[int, tuple[int, int, int]] = {}
+            for members in batch.column(0).to_pylist():
+                names, labels, sizes = (np.array([m[k] for m in members], np.int64) for k in ("set", "label", "n_shingles"))
+                sketches = np.frombuffer(b"".join(m["sketch"] for m in members), np.uint64).reshape(len(members), -1)
+                _, place, count = np.unique(labels, return_inverse=True, return_counts=True)
+                # One side of every open pair lies outside the largest component.
+                for i in np.flatnonzero(place != count.argmax()):
+                    near = np.flatnonzero((labels != labels[i]) & (np.minimum(sizes, sizes[i]) * 4 >= np.maximum(sizes, sizes[i]) * 3))
+                    differ = np.bitwise_count(sketches[near] ^ sketches[i]).sum(axis=1, dtype=np.int64)
+                    kept = differ * 7 <= sizes[near] + sizes[i]
+                    near, differ = near[kept], differ[kept]
+                    if closest and len(near):
+                        best = differ.argmin()
+                        pair = (int(differ[best]), int(names[i]), int(names[near[best]]))
+                        least[int(labels[i])] = min(pair, least.get(int(labels[i]), pair))
+                    elif not closest:
+                        found.update((int(min(names[i], n)), int(max(names[i], n))) for n in names[near])
+            found.update((min(a, b), max(a, b)) for _, a, b in least.values())
+            yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    return named
 
 
 def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -334,14 +353,16 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     wide_keys = F.sum(F.when(F.col("wide"), F.col("keys")).otherwise(0))
     bound = filed_in.groupBy("sets").agg(wide_keys.alias("keys"), F.min("spares").alias("spares")).where("keys > spares")
     bound = bound.select(F.col("sets").alias("set"), F.lit(True).alias("bound"))
-    apart = groups.select(F.xxhash64("sets").alias("group"), (F.size("sets") > WIDE).alias("wide"), F.explode("sets").alias("set"))
-    apart = apart.join(bound, "set", "left").where("not wide or bound").join(labels, F.col("set") == F.col("node"), "left")
-    apart = apart.select("group", "set", F.coalesce("label", "set").alias("label"))
-    open_groups = apart.groupBy("group").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("group")
-    details = apart.join(open_groups, "group").join(sets, "set").groupBy("group").agg(F.collect_set(F.struct("set", "label", "n_shingles", "sketch")).alias("members"))
-    pairs = details.select("members").mapInArrow(_open_pairs, "a long, b long").distinct()
-    _verified(docs, close(pairs)).write.mode("append").parquet(f"{folder}/links")
-    labels = connected(spark.read.parquet(f"{folder}/links"))
+    members = groups.select(F.xxhash64("sets").alias("group"), (F.size("sets") > WIDE).alias("wide"), F.explode("sets").alias("set"))
+    members = members.join(bound, "set", "left").where("not wide or bound").select("group", "set")
+    # Most components join over their closest pair, which leaves few pairs to name in full.
+    for closest in (True, False):
+        apart = members.join(labels, F.col("set") == F.col("node"), "left").select("group", "set", F.coalesce("label", "set").alias("label"))
+        open_groups = apart.groupBy("group").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("group")
+        details = apart.join(open_groups, "group").join(sets, "set").groupBy("group").agg(F.collect_set(F.struct("set", "label", "n_shingles", "sketch")).alias("members"))
+        pairs = details.select("members").mapInArrow(_open_pairs(closest), "a long, b long").distinct()
+        _verified(docs, close(pairs)).write.mode("append").parquet(f"{folder}/links")
+        labels = connected(spark.read.parquet(f"{folder}/links"))
 
     labelled = sets.join(labels, F.col("set") == F.col("node"), "left").select("set", F.coalesce("label", "set").alias("label"), "doc_id")
     smallest = labelled.groupBy("label").agg(F.min("doc_id").alias("component_id"))
