@@ -241,7 +241,7 @@ def connected(links: DataFrame) -> DataFrame:
         before, step = state, step + 1
         both = edges.union(edges.select("v", "u"))
         smallest = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-        large = both.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u != v").distinct()
+        large = both.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u != v")
         lowest = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).union(lowest.select("u", "m"))
         small.where("u != v").distinct().write.parquet(f"{folder}/{step}")
@@ -344,8 +344,7 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     firsts = groups.select(F.col("sets")[0].alias("a"), F.explode("sets").alias("b")).where("a != b").distinct()
     closest = close(firsts).groupBy("b").agg(F.min_by(F.struct("a", "doc_a", "doc_b"), F.struct("differ", "a")).alias("pair"))
     _verified(docs, closest.select("b", "pair.*")).write.parquet(f"{folder}/links")
-    links = spark.read.parquet(f"{folder}/links")
-    labels = connected(links)
+    labels = connected(spark.read.parquet(f"{folder}/links"))
 
     # Then what still lies apart. Sets with enough other keys leave the widely shared ones.
     # One that could not do without its keys in widely shared groups stays in them.
@@ -361,8 +360,9 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         open_groups = apart.groupBy("group").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("group")
         details = apart.join(open_groups, "group").join(sets, "set").groupBy("group").agg(F.collect_set(F.struct("set", "label", "n_shingles", "sketch")).alias("members"))
         pairs = details.select("members").mapInArrow(_open_pairs(closest), "a long, b long").distinct()
-        _verified(docs, close(pairs)).write.mode("append").parquet(f"{folder}/links")
-        labels = connected(spark.read.parquet(f"{folder}/links"))
+        path = f"{folder}/{'closest' if closest else 'open'}-links"
+        _verified(docs, close(pairs)).write.parquet(path)
+        labels = connected(spark.read.parquet(path).union(labels))
 
     labelled = sets.join(labels, F.col("set") == F.col("node"), "left").select("set", F.coalesce("label", "set").alias("label"), "doc_id")
     smallest = labelled.groupBy("label").agg(F.min("doc_id").alias("component_id"))
