@@ -221,11 +221,13 @@ def duplicate_lap_keys(laps: DataFrame) -> DataFrame:
     """Lap keys ``(race_id, lapno, position)`` delivered more than once.
 
     The distinct-row count compares whole rows with NULL equal to NULL and NaN
-    equal to NaN, which is how ``distinct`` treats them. A first aggregation
-    collapses identical rows, so the key groups hold only distinct variants.
+    equal to NaN, which is how ``distinct`` treats them. Keys are counted first,
+    from three columns, so only the few rows that share one are compared whole.
     """
     key = ["race_id", "lapno", "position"]
-    variants = laps.groupBy(*laps.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    repeated = laps.groupBy(*(F.col(k).alias(f"_{k}") for k in key)).count().filter("count > 1")
+    shared = laps.join(repeated, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key], "left_semi")
+    variants = shared.groupBy(*laps.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         variants.groupBy(*key)
         .agg(
@@ -233,7 +235,6 @@ def duplicate_lap_keys(laps: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("n_distinct_rows"),
             F.count_distinct(F.coalesce(F.concat(F.lit("v"), "laptime"), F.lit("n"))).alias("n_laptimes"),
         )
-        .filter(F.col("n_rows") > 1)
         .withColumn("conflicting", F.col("n_distinct_rows") > 1)
     )
 

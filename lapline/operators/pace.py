@@ -155,13 +155,14 @@ def grid_vs_pace(clean: DataFrame, starterfields: DataFrame) -> DataFrame:
 def team_race_pace(clean: DataFrame, starterfields: DataFrame) -> DataFrame:
     """Mean clean lap time per team and race; cars without a starter row form the NULL team."""
     teams = starterfields.select("race_id", "driver_id", "team")
+    cars = clean.groupBy("race_id", "driver_id").agg(F.count(F.lit(1)).alias("laps"), F.sum("lap_time_s").alias("total_s"))
     return (
-        clean.join(teams, ["race_id", "driver_id"], "left")
+        cars.join(teams, ["race_id", "driver_id"], "left")
         .groupBy("race_id", "team")
         .agg(
             F.count_distinct("driver_id").alias("n_drivers"),
-            F.count(F.lit(1)).alias("n_laps"),
-            F.avg("lap_time_s").alias("mean_lap_s"),
+            F.sum("laps").alias("n_laps"),
+            (F.sum("total_s") / F.sum("laps")).alias("mean_lap_s"),
         )
     )
 
