@@ -138,8 +138,7 @@ def tag_lap_outcomes(laps: DataFrame, drivers: DataFrame, races: DataFrame) -> D
     """Every laps row with the first reason cleaning drops it, or NULL when kept.
 
     Reasons, in order: ``unknown_race``, ``unknown_driver``, ``bad_laptime`` (not
-    a plain finite number), ``not_positive``. One pass over the laps yields both
-    the clean rows and the quarantined ones.
+    a plain finite number), ``not_positive``.
     """
     race_ids = races.select(F.col("id").alias("race_id"), F.lit(True).alias("_race_known"))
     driver_ids = drivers.select(F.col("id").alias("driver_id"), F.lit(True).alias("_driver_known"))

@@ -12,7 +12,6 @@ from lapline.sinks.exports import (
     latest_exports,
     race_csv_rows,
     read_race_csv,
-    write_lap_outcomes,
     write_race_csv,
 )
 from lapline.sources.tables import TimingTables
@@ -47,16 +46,9 @@ def incremental_csv_export(spark: SparkSession, root: str, out: str | None = Non
 
 
 def lap_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Store clean and quarantined laps side by side in one pass; return the quarantined rows.
-
-    The stored table holds every laps row under ``outcome=clean`` or
-    ``outcome=quarantine`` with its drop reason.
-    """
+    """Store clean laps under ``clean`` and the laps that cleaning drops under ``quarantine``; return the latter."""
     out = out or work_dir(spark, "lap_quarantine")
     t = TimingTables(spark, root)
-    write_lap_outcomes(L.tag_lap_outcomes(t.laps, t.drivers, t.races), out)
-    return (
-        spark.read.parquet(out)
-        .filter(F.col("outcome") == "quarantine")
-        .select("race_id", "lapno", "position", "driver_id", "laptime", "reason")
-    )
+    L.clean_laps(t.laps, t.drivers, t.races).write.parquet(f"{out}/clean")
+    L.lap_quarantine(t.laps, t.drivers, t.races).write.parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")

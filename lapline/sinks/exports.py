@@ -181,12 +181,3 @@ def write_by_season(df: DataFrame, path: str, seasons: Iterable[int] | None = No
     for season in sorted(set(seasons)):
         rows = df.filter(F.col("season") == season).drop("season")
         rows.write.mode("overwrite").parquet(f"{path}/season={season}")
-
-
-def write_lap_outcomes(tagged: DataFrame, path: str) -> None:
-    """Store every laps row under ``outcome=clean`` or ``outcome=quarantine`` in one pass."""
-    (
-        tagged.withColumn("outcome", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
-        .write.partitionBy("outcome")
-        .parquet(path)
-    )

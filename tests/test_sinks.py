@@ -89,8 +89,9 @@ def test_quarantine_and_clean_partition_the_laps(spark, data_dir, tmp_path):
     out = str(tmp_path / "outcomes")
     quarantined = exports.lap_quarantine(spark, root, out)
     laps = read_table(spark, root, "laps")
-    clean_count = spark.read.parquet(out).filter(F.col("outcome") == "clean").count()
-    assert quarantined.count() + clean_count == laps.count()
+    clean = spark.read.parquet(f"{out}/clean")
+    assert {"lap_time_s", "is_pit"} <= set(clean.columns)
+    assert quarantined.count() + clean.count() == laps.count()
     assert set(r["reason"] for r in quarantined.select("reason").distinct().collect()) <= {
         "unknown_race", "unknown_driver", "bad_laptime", "not_positive"}
 
