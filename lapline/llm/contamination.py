@@ -1,129 +1,107 @@
 """Find benchmark items inside training texts.
 
-Items and texts are compared through windows of words that are about as long
-as an item. Each window has a SimHash fingerprint, so that windows with almost
-the same words have almost the same bits. A fingerprint is looked up by its
-four 16-bit blocks: two fingerprints that differ in up to three bits agree on
-at least one block, so none within that radius is missed. Candidates are then
-compared with the whole item, shingle by shingle.
+Items and texts are compared by their shingles. A passage that is similar to an
+item lacks at most a quarter of the item's shingles, so it holds at least one of
+any selection that weighs more than that. Each item files such a selection,
+made of the shingles that the fewest items have. Wherever a text has a filed
+shingle, all passages around it are compared with the whole item: no similar
+one is missed, whatever words were changed, added or removed in it.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapline.llm.text import mix, shingle_hashes, word_hashes
+from lapline.llm.text import SHINGLE_WORDS, shingle_hashes, word_hashes
 
-#: Bits in which the fingerprints of two windows may differ.
-RADIUS = 3
 #: Least weighted Jaccard similarity of a passage and an item.
 SIMILARITY = 0.75
-#: Texts' windows start at every fourth word, items' windows at every word.
-STRIDE = 4
-#: Window lengths in words; shorter ones serve items too short for these.
-LENGTHS = [8, 12, 16, 24, 32, 48, 64, 96, 128, 192, 256, 384, 512]
-#: Words fingerprinted at once, and characters of items in one index.
-CHUNK_WORDS, INDEX_CHARACTERS = 1 << 16, 8_000_000
-
-
-def window_length(words: int) -> int:
-    """The longest window that fits an item wherever texts' windows start; all of a very short item."""
-    return max((n for n in LENGTHS if n <= words - STRIDE + 1), default=words)
-
-
-def bit_sums(words: np.ndarray, stride: int) -> np.ndarray:
-    """For each bit of the words' hashes, how often it is set before every ``stride``-th word, modulo 2 ** 16."""
-    groups = len(words) // stride
-    bits = np.unpackbits(mix(words[: groups * stride]).view(np.uint8)).reshape(groups, stride, 64)
-    sums = np.zeros((groups + 1, 64), np.uint16)
-    np.cumsum(sum(bits[:, i] for i in range(stride)), axis=0, dtype=np.uint16, out=sums[1:])
-    return sums
-
-
-def fingerprints(sums: np.ndarray, length: int, stride: int) -> np.ndarray:
-    """SimHash of each window: a bit is set where more than half of the words' hashes have it."""
-    groups = length // stride
-    if len(sums) <= groups:
-        return np.zeros(0, np.uint64)
-    return np.packbits(sums[groups:] - sums[:-groups] > length // 2, axis=1).view(np.uint64)[:, 0]
-
-
-@dataclass
-class WindowTable:
-    """Fingerprints of the items' windows of one length, found by any of their blocks."""
-
-    length: int
-    stride: int
-    prints: np.ndarray
-    items: np.ndarray
-    offsets: np.ndarray
-
-    def __post_init__(self) -> None:
-        self.order, self.starts = [], []
-        for block in range(4):
-            values = self.prints.view(np.uint16)[block::4]
-            self.order.append(np.argsort(values, kind="stable"))
-            self.starts.append(np.concatenate([[0], np.cumsum(np.bincount(values, minlength=1 << 16))]))
-
-    def near(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a given fingerprint and an own one within the radius."""
-        pairs = []
-        for block in range(4):
-            values = np.ascontiguousarray(prints).view(np.uint16)[block::4]
-            first = self.starts[block][values]
-            count = self.starts[block][values.astype(np.int32) + 1] - first
-            hit = np.flatnonzero(count)
-            count, first = count[hit], first[hit]
-            before = np.cumsum(count) - count
-            own = self.order[block][np.repeat(first - before, count) + np.arange(count.sum())]
-            given = np.repeat(hit, count)
-            close = np.bitwise_count(prints[given] ^ self.prints[own]) <= RADIUS
-            pairs.append((given[close], own[close]))
-        return np.concatenate([p[0] for p in pairs]), np.concatenate([p[1] for p in pairs])
+#: Characters of texts searched at once, and characters of items in one index.
+CHUNK_CHARACTERS, INDEX_CHARACTERS = 1 << 19, 8_000_000
+#: Passages compared with an item at once.
+PASSAGES = 1 << 20
+#: Leading bits of a shingle's hash that rule out most shingles before they are looked up.
+FILTER_BITS = 22
+
+
+class Item:
+    """A benchmark item's distinct shingles, in order, and how often it has each."""
+
+    def __init__(self, words: np.ndarray):
+        self.shingles, self.counts = np.unique(shingle_hashes(words), return_counts=True)
+        self.size = int(self.counts.sum())
+        #: Shingles that a similar passage shares at least and has at most.
+        self.least, self.most = int(np.ceil(self.size * SIMILARITY)), int(self.size / SIMILARITY)
+
+    def selection(self, holders: Counter) -> np.ndarray:
+        """Places of the rarest shingles that no similar passage can lack altogether."""
+        order = np.argsort([holders[s] for s in self.shingles.tolist()], kind="stable")
+        return order[: 1 + int(np.searchsorted(np.cumsum(self.counts[order]), self.size - self.least, side="right"))]
+
+    def best_passage(self, shingles: np.ndarray) -> tuple[float, int]:
+        """Similarity and start of the most similar passage, the first one of equals; 0 if none is similar."""
+        at = np.minimum(np.searchsorted(self.shingles, shingles), len(self.shingles) - 1)
+        # The most similar passage begins and ends with a shingle of the item.
+        places = np.flatnonzero(self.shingles[at] == shingles)
+        at = at[places]
+        # A shingle does not count where the passage already has it as often as the item.
+        order = np.argsort(at, kind="stable")
+        earlier = np.arange(len(at)) - self.counts[at[order]]
+        full = (earlier >= 0) & (at[order][earlier] == at[order])
+        used_up = np.empty(len(at), np.int64)
+        used_up[order] = np.where(full, places[order][earlier], -1)
+
+        reach = np.searchsorted(places, places + self.most) - np.arange(len(places))
+        starts = np.flatnonzero(reach >= self.least)
+        best = (0.0, 0)
+        width = int(reach.max(initial=1))
+        rows = max(PASSAGES // width, 1)
+        for first in range(0, len(starts), rows):
+            start = starts[first : first + rows, None]
+            end = start + np.arange(width)
+            inside = end < start + reach[start]
+            end = np.minimum(end, len(places) - 1)
+            shared = np.cumsum(inside & (used_up[end] < places[start]), axis=1)
+            similarity = np.where(inside, shared / (places[end] - places[start] + 1 + self.size - shared), 0)
+            top = int(similarity.argmax())
+            if similarity.flat[top] > best[0]:
+                best = (float(similarity.flat[top]), int(places[start[top // width, 0]]))
+        return best if best[0] >= SIMILARITY else (0.0, 0)
 
 
 class ItemIndex:
     """Benchmark items ready to be looked for."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        words = [(i, word_hashes(text)) for i, text in items]
-        self.ids = [i for i, w in words if len(w)]
-        self.sizes = [len(w) for _, w in words if len(w)]
-        self.shingles = [Counter(shingle_hashes(w).tolist()) for _, w in words if len(w)]
-        windows: dict[int, list[tuple[np.ndarray, int]]] = {}
-        for number, w in enumerate(w for _, w in words if len(w)):
-            length = window_length(len(w))
-            windows.setdefault(length, []).append((fingerprints(bit_sums(w, 1), length, 1), number))
-        self.tables = [
-            WindowTable(
-                length,
-                STRIDE if length in LENGTHS else 1,
-                np.concatenate([prints for prints, _ in found]),
-                np.concatenate([np.full(len(prints), number) for prints, number in found]),
-                np.concatenate([np.arange(len(prints)) for prints, _ in found]),
-            )
-            for length, found in windows.items()
-        ]
-
-    def _places(self, words: np.ndarray) -> set[tuple[int, int]]:
-        """Where items may begin: pairs of a word's place and an item."""
-        places: set[tuple[int, int]] = set()
-        longest = max((t.length for t in self.tables), default=0)
-        for at in range(0, len(words), CHUNK_WORDS):
-            chunk = words[at : at + CHUNK_WORDS + longest]
-            sums = {stride: bit_sums(chunk, stride) for stride in {t.stride for t in self.tables}}
-            for table in self.tables:
-                given, own = table.near(fingerprints(sums[table.stride], table.length, table.stride))
-                begins = at + given * table.stride - table.offsets[own]
-                places.update(zip(begins.tolist(), table.items[own].tolist()))
-        return places
+        words = [(i, w) for i, w in ((i, word_hashes(text)) for i, text in items) if len(w)]
+        self.ids = [i for i, _ in words]
+        self.items = [Item(w) for _, w in words]
+        holders = Counter(s for item in self.items for s in item.shingles.tolist())
+        #: By words in a shingle, as an item of fewer words than usual is one shingle: filed shingles, their items and a filter.
+        self.filed: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+        for size in {min(len(w), SHINGLE_WORDS) for _, w in words}:
+            numbers = [n for n, (_, w) in enumerate(words) if min(len(w), SHINGLE_WORDS) == size]
+            chosen = [self.items[n].shingles[self.items[n].selection(holders)] for n in numbers]
+            keys, owners = np.concatenate(chosen), np.repeat(numbers, [len(c) for c in chosen])
+            order = np.argsort(keys, kind="stable")
+            present = np.zeros(1 << FILTER_BITS, bool)
+            present[keys >> np.uint64(64 - FILTER_BITS)] = True
+            self.filed[size] = keys[order], owners[order], present
+
+    def _hits(self, shingles: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where the filed shingles stand, and the items that filed them."""
+        keys, owners, present = self.filed[size]
+        at = np.flatnonzero(present[shingles >> np.uint64(64 - FILTER_BITS)])
+        first = np.searchsorted(keys, shingles[at])
+        count = np.searchsorted(keys, shingles[at], side="right") - first
+        before = np.cumsum(count) - count
+        return np.repeat(at, count), owners[np.repeat(first - before, count) + np.arange(count.sum())]
 
     def search(self, texts: list[str | None]) -> list[list[dict]]:
         """For each text the items that it holds, each at its most similar place."""
@@ -131,20 +109,29 @@ class ItemIndex:
         hashes = [word_hashes(t) for t in texts]
         ends = np.cumsum([len(h) for h in hashes])
         words = np.concatenate([np.zeros(0, np.uint64), *hashes])
-        for begin, item in self._places(words):
-            size, wanted = self.sizes[item], self.shingles[item]
-            # A window near a border may belong to either text; each is compared with its own words only.
-            for row in {int(np.searchsorted(ends, min(max(p, 0), len(words) - 1), side="right")) for p in (begin, begin + size - 1)}:
-                first = int(ends[row]) - len(hashes[row])
-                passage = words[max(begin, first) : min(begin + size, int(ends[row]))]
-                shingles = Counter(shingle_hashes(passage).tolist())
-                shared = (shingles & wanted).total()
-                similarity = shared / (shingles.total() + wanted.total() - shared)
-                if similarity >= SIMILARITY:
-                    best = (similarity, -max(begin - first, 0))
-                    found[row][item] = max(found[row].get(item, best), best)
+        for size in self.filed:
+            if len(words) < size:
+                continue
+            shingles = shingle_hashes(words, size)
+            places, items = self._hits(shingles, size)
+            rows = np.searchsorted(ends, places, side="right")
+            order = np.lexsort((places, items, rows))
+            places, items, rows = places[order], items[order], rows[order]
+            most = np.array([item.most for item in self.items])[items]
+            # Hits too far apart for their passages to meet are searched one by one.
+            apart = (np.diff(rows) != 0) | (np.diff(items) != 0) | (np.diff(places) >= 2 * most[1:])
+            cuts = np.flatnonzero(np.concatenate([[True], apart, [True]])) if len(places) else np.zeros(1, int)
+            for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+                row, item, reach = int(rows[a]), int(items[a]), int(most[a])
+                begin = int(ends[row]) - len(hashes[row])
+                first = max(int(places[a]) - reach + 1, begin)
+                # Shingles that run on into the next text are not the text's own.
+                last = min(int(places[b - 1]) + reach, int(ends[row]) - size + 1)
+                similarity, at = self.items[item].best_passage(shingles[first:last]) if last > first else (0.0, 0)
+                if similarity > found[row].get(item, (0.0, 0))[0]:
+                    found[row][item] = similarity, first - begin + at
         return [
-            [{"item_id": self.ids[i], "similarity": s, "first_word": -at} for i, (s, at) in sorted(places.items(), key=lambda p: self.ids[p[0]])]
+            [{"item_id": self.ids[i], "similarity": s, "first_word": at} for i, (s, at) in sorted(places.items(), key=lambda p: self.ids[p[0]])]
             for places in found
         ]
 
@@ -159,7 +146,7 @@ def _passages(text: Column, index: ItemIndex) -> Column:
             rows: list[list[dict]] = []
             while len(rows) < len(texts):
                 taken, size = len(rows), 0
-                while taken < len(texts) and size < 8 * CHUNK_WORDS:
+                while taken < len(texts) and size < CHUNK_CHARACTERS:
                     size += len(texts[taken] or "") + 1
                     taken += 1
                 rows += index.search(texts[len(rows) : taken])

@@ -6,6 +6,7 @@ import hashlib
 import os
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lapline.llm import bpe, quality, token_store
-from lapline.llm.contamination import benchmark_passages
+from lapline.llm.contamination import SIMILARITY, ItemIndex, benchmark_passages
 from lapline.llm.personal_data import find_personal_data, redact, with_spans
+from lapline.llm.text import shingle_hashes, word_hashes
 from lapline.llm.token_counts import token_count
 
 #: Texts with odd forms, made up for these tests.
@@ -138,3 +140,42 @@ def test_benchmark_passages_are_found_where_they_stand(spark):
     assert [[p["item_id"] for p in found[i]] for i in range(1, 8)] == [[1], [1], [1], [2], [], [], []]
     assert found[1][0]["first_word"] == 57 and found[1][0]["similarity"] == 1
     assert frame.select(F.size(benchmark_passages(F.col("text"), table.limit(0))).alias("n")).agg(F.sum("n")).first()[0] == 0
+
+
+def most_similar(text: str, item: str) -> tuple[float, int]:
+    """Similarity and start of the best among all passages of the text."""
+    words, wanted = word_hashes(text), Counter(shingle_hashes(word_hashes(item)).tolist())
+    best = (0.0, 0)
+    for start in range(len(words)):
+        for end in range(start + 1, min(start + 2 * wanted.total() + 4, len(words)) + 1):
+            have = Counter(shingle_hashes(words[start:end]).tolist())
+            shared = (have & wanted).total()
+            best = max(best, (shared / (have.total() + wanted.total() - shared), -start))
+    return best[0], -best[1]
+
+
+def test_edited_benchmark_passages_are_found_as_by_brute_force():
+    # Items and texts are random words made up for this test; the last item repeats a few words.
+    random = np.random.default_rng(5)
+    words = lambda n, of=10**6: [f"w{i}" for i in random.integers(0, of, n)]
+    items = [words(n) for n in (16, 24, 40, 48, 51, 55, 59, 100)] + [words(40, 2)]
+    texts = []
+    for item in items:
+        middle = len(item) // 2
+        edits = [
+            [*item[:middle], "new", *item[middle + 1 :]],
+            [*item[:middle], "new", *item[middle:]],
+            [*item[:middle], "new", "words", *item[middle:]],
+            [*item[:middle], *item[middle + 1 :]],
+            [*item[:middle], *item[middle + 5 :]],
+            [*item[: middle // 2], "new", *item[middle // 2 + 1 : middle], "new", *item[middle + 1 :]],
+        ]
+        texts += [" ".join([*words(7), *edit, *words(9)]) for edit in edits]
+    found = ItemIndex([(i, " ".join(item)) for i, item in enumerate(items)]).search(texts)
+    similar = 0
+    for number, (text, passages) in enumerate(zip(texts, found)):
+        similarity, start = most_similar(text, " ".join(items[number // 6]))
+        expected = [{"item_id": number // 6, "similarity": similarity, "first_word": start}] if similarity >= SIMILARITY else []
+        assert passages == expected
+        similar += len(expected)
+    assert similar > 25
