@@ -28,8 +28,10 @@ FORMS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 _BYTE = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
-#: Any word with a digit in it may be an identifier.
-_OTHER = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+#: A word of digits alone, whose groups may be joined by brackets, dots, slashes or hyphens.
+_DIGITS = r"[0-9]++(?:[()./-]{1,3}+[0-9]++)*+(?=[^\s\p{L}\p{N}]*+(?!\S))"
+#: Such words in a row may be one identifier, such as a phone number written with spaces; so may any other word with a digit in it.
+_OTHER = rf"(?<!\S)[^\s0-9]*+(?:(?<!\p{{L}}){_DIGITS}(?:\)?\x20\(?{_DIGITS})*+\S*+|[0-9]\S*+)"
 #: Marks the ends of matches while a text is cut; texts have it replaced by its neighbour.
 _MARK, _NOT_MARK = "\x01", "\x02"
 #: Characters before a match in which the words of a pattern are sought.
@@ -78,7 +80,8 @@ def _spans(docs: DataFrame) -> DataFrame:
 
     A document is known by its id and a hash of its text.
     """
-    forms = FORMS | {"other": "|".join([*FORMS.values(), _OTHER])}
+    # A card number is a row of digit groups, so the last form has it whole.
+    forms = FORMS | {"other": "|".join([*(form for kind, form in FORMS.items() if kind != "card"), _OTHER])}
     pieces = docs.select("doc_id", "text_hash", *(_cut(F.col("text"), form).alias(kind) for kind, form in forms.items()))
     found = pieces.select("doc_id", "text_hash", F.inline(F.concat(*(_matches(kind, F.col(kind)) for kind in forms))))
     # A document's repeated rows are one document here.

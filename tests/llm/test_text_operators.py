@@ -115,6 +115,22 @@ def test_personal_data_by_form_and_by_context(spark):
     assert find_personal_data(docs.limit(0)).count() == 0
 
 
+def redacted(spark, texts: list[str]) -> list[str]:
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    rows = with_spans(docs).select("doc_id", redact(F.col("text"), F.col("spans")).alias("clean")).collect()
+    return [r["clean"] for r in sorted(rows)]
+
+
+def test_phone_numbers_with_spaces_are_replaced_whole(spark):
+    # All numbers are made up for this test.
+    known = [f"please call me on +1 (555) 010-{1000 + i} today" for i in range(40)]
+    numbers = ["0555 010 1234", "(0555) 010 1234", "0555 010-1234", "0555.010.1234", "(0555)-010 12 34", "tel:0555 010 1234", "0555/0101234"]
+    texts = [f"call me on {n}{end}" for n, end in zip(numbers, [". 5 of us", ", bye", " 5pm", " or", "", "!", " x"])]
+    assert redacted(spark, known + texts)[40:] == [
+        f"call me on <phone>{end}" for end in [". 5 of us", ", bye", " 5pm", " or", "", "!", " x"]
+    ]
+
+
 def test_quality_model_separates_held_out_texts(spark):
     prose = "The old harbour was quiet, and boats lay under the hill until morning. "
     good = [(i, prose[i % 30 :] + prose * (1 + i % 5)) for i in range(300)]
