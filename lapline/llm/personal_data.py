@@ -155,7 +155,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     words = rows.where("not by_form").select("*", F.explode("patterns").alias("pattern"))
     links = words.groupBy("pattern", "instance").agg(F.max("kind").alias("kind"))
-    enough = links.groupBy("pattern").agg(F.count("*").alias("n"), F.count("kind").alias("seeds")).where((F.col("n") >= SUPPORT) & (F.col("seeds") > 0))
+    # A pattern without a seed may still come to be trusted for instances that it shares with others.
+    enough = links.groupBy("pattern").agg(F.count("*").alias("n")).where(F.col("n") >= SUPPORT)
     links.join(enough.select("pattern"), "pattern").write.parquet(f"{folder}/links")
     trusted = _trusted_patterns(spark.read.parquet(f"{folder}/links"))
 

@@ -131,6 +131,13 @@ def test_phone_numbers_with_spaces_are_replaced_whole(spark):
     ]
 
 
+def test_found_numbers_lend_trust_to_further_patterns(spark):
+    # All numbers are made up for this test.
+    texts = [f"please call me on +1 (555) 010-{1000 + i} today" for i in range(60)]
+    texts += [f"{words} 0555/010{1000 + i} today" for i in range(9) for words in ("call me on", "or simply dial")]
+    assert redacted(spark, [*texts, "or simply dial 0555/0109999 today"])[-1] == "or simply dial <phone> today"
+
+
 def test_quality_model_separates_held_out_texts(spark):
     prose = "The old harbour was quiet, and boats lay under the hill until morning. "
     good = [(i, prose[i % 30 :] + prose * (1 + i % 5)) for i in range(300)]
