@@ -1,7 +1,7 @@
 """Find personal data by its form, then by the words that lead up to it.
 
 E-mail and IP addresses, card and phone numbers have forms of their own, and
-those found by form are the seeds. The words before a seed make a pattern. A
+those found by form are the seeds if their digits hold, too. The words before a seed make a pattern. A
 pattern that mostly leads to seeds of one kind is trusted; what else it leads to
 then counts, in part, as that kind too and lends trust to further patterns.
 After a few rounds the trusted patterns name identifiers that no form would
@@ -136,7 +136,9 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
     spans = _spans(texts.where("text is not null"))
     known = F.coalesce(*(F.when((F.col("kind") == k) & _holds(k, F.col("match")), k) for k in FORMS))
-    shown = F.coalesce(*(F.when(F.col("match").rlike(form), k) for k, form in FORMS.items()))
+    # A phone number with its plus sign may look like a card number, too.
+    first = lambda kind: F.regexp_extract("match", FORMS[kind], 0)
+    shown = F.coalesce(*(F.when((first(k) != "") & _holds(k, first(k)), k) for k in ("email", "ip", "phone", "card")))
     trimmed = F.regexp_replace("match", r"[^\p{L}\p{N}]+$", "")
     other = F.col("kind") == "other"
     rows = spans.select(

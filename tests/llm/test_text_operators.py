@@ -84,10 +84,11 @@ FORMS = {
 }
 
 
-def by_form(text: str) -> list[tuple[int, int, str]]:
-    def luhn(digits: str) -> bool:
-        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+def luhn(digits: str) -> bool:
+    return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
 
+def by_form(text: str) -> list[tuple[int, int, str]]:
     found = []
     for place, (kind, form) in enumerate(FORMS.items()):
         for m in re.finditer(form, text):
@@ -138,6 +139,17 @@ def test_found_numbers_lend_trust_to_further_patterns(spark):
     assert redacted(spark, [*texts, "or simply dial 0555/0109999 today"])[-1] == "or simply dial <phone> today"
 
 
+def test_only_valid_numbers_are_seeds(spark):
+    # All numbers are made up for this test; the order numbers fail the card checksum.
+    texts = [f"please ring me at +44 7911 1{23000 + i} today" for i in range(30)]
+    texts += [f"please ring me at +1 (555) 010-{1000 + i} today" for i in range(30)]
+    orders = [n for n in range(4000_0000_0000, 4000_0000_0060) if not luhn(str(n))]
+    texts += [f"about order number {n} today" for n in orders]
+    clean = redacted(spark, [*texts, "please ring me at 0555/0101234 today", "about order number 77-12 today"])
+    assert clean[-2:] == ["please ring me at <phone> today", "about order number 77-12 today"]
+    assert clean[60:-2] == texts[60:]
+
+
 def test_quality_model_separates_held_out_texts(spark):
     prose = "The old harbour was quiet, and boats lay under the hill until morning. "
     good = [(i, prose[i % 30 :] + prose * (1 + i % 5)) for i in range(300)]
