@@ -45,6 +45,8 @@ WIDE = 64
 SKETCH_BITS = 2048
 #: Most texts compared with one other text in one task.
 TEXTS = 1000
+#: About how many sets of one group are compared with as many others in one task.
+MEMBERS = 4096
 #: Most document ids that are sent to every executor; beyond it documents are shuffled to them.
 BROADCAST_IDS = 2_000_000
 
@@ -280,8 +282,31 @@ def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return texts.groupBy("a", "part").applyInArrow(compare, "a long, b long")
 
 
+def _blocks(apart: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``members`` of each group with more than one component, a large group in several rows.
+
+    One side of every open pair lies outside the group's largest component.
+    Those sets are ``sought`` among all that they are compared ``with``. Both
+    sides are dealt to blocks, and each row has one block of either side, so
+    its size does not grow with the group.
+    """
+    counts = apart.groupBy("group", "label").agg(F.count("*").alias("n"))
+    sizes = counts.groupBy("group").agg(F.sum("n").alias("all"), F.max("n").alias("most"), F.max_by("label", F.struct("n", "label")).alias("main"))
+    parts = lambda n: F.ceil(n / MEMBERS).cast("int")
+    groups = sizes.where("all > most").select("group", "main", parts(F.col("all") - F.col("most")).alias("rows"), parts(F.col("all")).alias("columns"))
+    own = lambda n: F.pmod(F.xxhash64("set"), F.col(n)).cast("int")
+    cell = lambda row, column: F.struct(row.alias("row"), column.alias("column"))
+    sought = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda c: cell(own("rows"), c))
+    compared = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda r: cell(r, own("columns")))
+    outside = F.col("label") != F.col("main")
+    placed = apart.join(groups, "group").join(sets, "set")
+    dealt = placed.withColumn("cell", F.explode(F.when(outside, F.array_union(sought, compared)).otherwise(compared)))
+    sides = (outside & (F.col("cell.row") == own("rows"))).alias("sought"), (F.col("cell.column") == own("columns")).alias("with")
+    return dealt.groupBy("group", "cell").agg(F.collect_set(F.struct("set", "label", "n_shingles", "sketch", *sides)).alias("members")).select("members")
+
+
 def _open_pairs(closest: bool):
-    """Pairs of each group that lie in different components and may be similar.
+    """Pairs of each block that lie in different components and may be similar.
 
     With ``closest``, each component but the group's largest names only the
     pair with the fewest differences.
@@ -294,10 +319,9 @@ def _open_pairs(closest: bool):
             for members in batch.column(0).to_pylist():
                 names, labels, sizes = (np.array([m[k] for m in members], np.int64) for k in ("set", "label", "n_shingles"))
                 sketches = np.frombuffer(b"".join(m["sketch"] for m in members), np.uint64).reshape(len(members), -1)
-                _, place, count = np.unique(labels, return_inverse=True, return_counts=True)
-                # One side of every open pair lies outside the largest component.
-                for i in np.flatnonzero(place != count.argmax()):
-                    near = np.flatnonzero((labels != labels[i]) & (np.minimum(sizes, sizes[i]) * 4 >= np.maximum(sizes, sizes[i]) * 3))
+                sought, compared = (np.array([m[k] for m in members], bool) for k in ("sought", "with"))
+                for i in np.flatnonzero(sought):
+                    near = np.flatnonzero(compared & (labels != labels[i]) & (np.minimum(sizes, sizes[i]) * 4 >= np.maximum(sizes, sizes[i]) * 3))
                     differ = np.bitwise_count(sketches[near] ^ sketches[i]).sum(axis=1, dtype=np.int64)
                     kept = differ * 7 <= sizes[near] + sizes[i]
                     near, differ = near[kept], differ[kept]
@@ -357,9 +381,7 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     # Most components join over their closest pair, which leaves few pairs to name in full.
     for closest in (True, False):
         apart = members.join(labels, F.col("set") == F.col("node"), "left").select("group", "set", F.coalesce("label", "set").alias("label"))
-        open_groups = apart.groupBy("group").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("group")
-        details = apart.join(open_groups, "group").join(sets, "set").groupBy("group").agg(F.collect_set(F.struct("set", "label", "n_shingles", "sketch")).alias("members"))
-        pairs = details.select("members").mapInArrow(_open_pairs(closest), "a long, b long").distinct()
+        pairs = _blocks(apart, sets).mapInArrow(_open_pairs(closest), "a long, b long").distinct()
         path = f"{folder}/{'closest' if closest else 'open'}-links"
         _verified(docs, close(pairs)).write.parquet(path)
         labels = connected(spark.read.parquet(path).union(labels))

@@ -6,15 +6,19 @@ import random
 from datetime import datetime
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from lapline.llm import similar_sets
 from lapline.llm.nearest import top_matches
 from lapline.llm.revisits import resolve_revisits
 from lapline.llm.sharding import shard_documents
 from lapline.llm.similar_sets import similar, similar_components, text_set
 
 
-def test_similar_components_match_brute_force(spark):
+@pytest.mark.parametrize("members", [similar_sets.MEMBERS, 3])
+def test_similar_components_match_brute_force(spark, monkeypatch, members):
+    monkeypatch.setattr(similar_sets, "MEMBERS", members)
     rng = random.Random(3)
     texts: list[str | None] = [None, "", "one", "One", "a b c", "A  b\tc", "a b c d e", "a b c d e f"]
     common = [f"c{i}" for i in range(40)]
@@ -38,6 +42,17 @@ def test_similar_components_match_brute_force(spark):
     assert [rows[10 * i]["component_id"] for i in range(len(texts))] == [10 * x for x in label]
 
 
+def test_large_groups_are_compared_in_rows_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets, "MEMBERS", 50)
+    # Set i has label i below 120; all others are one component.
+    apart = spark.range(1000).selectExpr("1L as group", "id as set", "least(id, 120) as label")
+    sets = spark.range(1000).selectExpr("id as set", "10L as n_shingles", "cast('12345678' as binary) as sketch")
+    blocks = [r["members"] for r in similar_sets._blocks(apart, sets).collect()]
+    assert max(map(len, blocks)) < 200
+    pairs = {(a["set"], b["set"]) for block in blocks for a in block if a["sought"] for b in block if b["with"]}
+    assert pairs == {(a, b) for a in range(120) for b in range(1000)}
+
+
 def test_similar_components_of_an_empty_table(spark):
     assert similar_components(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
