@@ -29,8 +29,10 @@ from pyspark.sql import functions as F
 
 from lapline.llm.text import pieces, read_vocabulary
 
-#: Text pieces and token pairs remembered by one Python worker.
-CACHE_PIECES, CACHE_PAIRS = 1_000_000, 1_000_000
+#: Text pieces and token pairs remembered during a task; about 40 and 25 MB at most.
+CACHE_PIECES, CACHE_PAIRS = 200_000, 200_000
+#: Longer pieces are rare and not remembered, so the memory has a bound in bytes, too.
+CACHED_LENGTH = 40
 #: Texts put together at once.
 DECODED_ROWS = 200
 #: Stands for the end of a word inside the encoder; not in the byte alphabet.
@@ -49,7 +51,7 @@ def byte_alphabet() -> list[str]:
 
 
 class WordBpe:
-    """The encoder and decoder of one ``tokenizers`` JSON file."""
+    """The encoder of one ``tokenizers`` JSON file."""
 
     def __init__(self, spec: str):
         data = json.loads(spec)
@@ -80,12 +82,6 @@ class WordBpe:
         self.automaton.make_automaton()
         self.agree: dict[tuple[int, int], bool] = {}
 
-        texts = {i: entry for entry, i in [*model["vocab"].items(), *self.special.items()]}
-        size = max(texts) + 1
-        encoded = [texts.get(i, "").encode() for i in range(size)]
-        self.blob = np.frombuffer(b"".join(t + b" " for t in encoded), np.uint8)
-        self.offsets = np.concatenate([[0], np.cumsum([len(t) + 1 for t in encoded])])
-
     def _border(self, token: int, side: int) -> list[tuple[int, float]]:
         """The symbols at one edge of a token from smallest to whole, each with the rank of the merge that ends it."""
         chain: list[tuple[int, float]] = [(token, math.inf)]
@@ -154,6 +150,17 @@ class WordBpe:
                 ids += self.encode_word(word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(self.to_alphabet))
         return ids
 
+
+class TokenTexts:
+    """The decoder of one ``tokenizers`` JSON file: all token texts in one string, and where each begins."""
+
+    def __init__(self, spec: str):
+        data = json.loads(spec)
+        texts = {i: entry for entry, i in data["model"]["vocab"].items()} | {t["id"]: t["content"] for t in data["added_tokens"]}
+        encoded = [texts.get(i, "").encode() for i in range(max(texts) + 1)]
+        self.blob = np.frombuffer(b"".join(t + b" " for t in encoded), np.uint8)
+        self.offsets = np.concatenate([[0], np.cumsum([len(t) + 1 for t in encoded])])
+
     def decode(self, ids: np.ndarray, ends: np.ndarray) -> pa.Array:
         """Texts of several documents: ``ids`` of all, cut at ``ends``; token texts are joined by one space."""
         begins = self.offsets[ids]
@@ -172,18 +179,30 @@ class PieceIds(dict):
         self.bpe = WordBpe(spec)
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= CACHE_PIECES:
-            self.clear()
-            self[""] = b""
-        ids = self[piece] = np.array(self.bpe.encode(piece), np.int32).tobytes()
+        ids = np.array(self.bpe.encode(piece), np.int32).tobytes()
+        if len(piece) <= CACHED_LENGTH:
+            if len(self) >= CACHE_PIECES:
+                self.forget()
+            self[piece] = ids
         return ids
 
+    def forget(self) -> None:
+        """Give back the memory of everything worked out so far."""
+        self.clear()
+        self.bpe.agree.clear()
+        self[""] = b""
+
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _worker_ids(spec: str) -> PieceIds:
     return PieceIds(spec)
 
 
+@lru_cache(maxsize=1)
+def _worker_texts(spec: str) -> TokenTexts:
+    return TokenTexts(spec)
+
+
 def encode(text: Column, vocabulary_path: str) -> Column:
     """Token ids of each text as an array; NULL and empty texts give an empty array.
 
@@ -195,10 +214,13 @@ def encode(text: Column, vocabulary_path: str) -> Column:
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ids = _worker_ids(spec)
-        for batch in batches:
-            rows = [b"".join(map(ids.__getitem__, pieces(t))) for t in batch.to_pylist()]
-            ends = np.concatenate([[0], np.cumsum([len(r) // 4 for r in rows])]).astype(np.int32)
-            yield pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(rows), np.int32))
+        try:
+            for batch in batches:
+                rows = [b"".join(map(ids.__getitem__, pieces(t.as_py()))) for t in batch]
+                ends = np.concatenate([[0], np.cumsum([len(r) // 4 for r in rows])]).astype(np.int32)
+                yield pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(rows), np.int32))
+        finally:  # the worker may serve other jobs next
+            ids.forget()
 
     return encoded(F.coalesce(text, F.lit("")))
 
@@ -212,10 +234,10 @@ def decode(ids: Column, vocabulary_path: str) -> Column:
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = _worker_ids(spec).bpe
+        texts_of = _worker_texts(spec)
         for batch in batches:
             slices = [batch.slice(at, DECODED_ROWS) for at in range(0, len(batch), DECODED_ROWS)]
-            texts = [bpe.decode(np.asarray(s.flatten(), np.int64), np.cumsum(s.value_lengths())) for s in slices]
+            texts = [texts_of.decode(np.asarray(s.flatten(), np.int64), np.cumsum(s.value_lengths())) for s in slices]
             yield pa.concat_arrays(texts) if texts else pa.array([], pa.string())
 
     return decoded(F.coalesce(ids, F.array().cast("array<int>")))
