@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapline.llm import bpe, quality, token_store
+from lapline.llm import bpe, quality, secret_scan, token_store
 from lapline.llm.contamination import benchmark_passages
 from lapline.llm.nearest import top_matches
 from lapline.llm.personal_data import FORMS, with_spans
+from lapline.llm.secret_scan import find_secrets
 from lapline.llm.sharding import shard_documents
 from lapline.llm.similar_sets import similar_components
 from lapline.llm.token_counts import token_count
@@ -22,6 +23,11 @@ def vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _written(spans: Column) -> Column:
+    """Spans as text: kind, start and end of each."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
 def document_token_counts(spark: SparkSession, sf_dir: str, limit: int = 2048) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of ``limit`` tokens."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
@@ -84,9 +90,16 @@ def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     found = with_spans(docs).drop("text")
     by_form = F.filter("spans", lambda s: s["by_form"])
-    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter(by_form, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    return found.select("doc_id", *map(count, FORMS), F.sha2(written(by_form), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *map(count, FORMS), F.sha2(_written(by_form), 256).alias("base_sha256"), _written(F.col("spans")).alias("spans"))
+
+
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets in every document: counts and a digest of what its form shows, and all spans as text."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    by_form = F.filter("spans", lambda s: s["kind"] != secret_scan.RANDOM)
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return find_secrets(docs).select("doc_id", *map(count, secret_scan.FORMS), F.sha2(_written(by_form), 256).alias("base_sha256"), _written(F.col("spans")).alias("spans"))
 
 
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
