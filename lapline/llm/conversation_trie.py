@@ -195,29 +195,32 @@ def _hashed_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 _CHUNK = "part int, number int, first binary, last binary, keys array<binary>, n array<long>, conv_ids array<long>, ends array<string>, words array<array<int>>"
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorted rows packed into chunks of bounded size, one row each."""
-    part, number, size, held = TaskContext.get().partitionId(), 0, 0, []
-
-    def packed() -> pa.RecordBatch:
-        table = pa.Table.from_batches(held).combine_chunks()
-        lists = [pa.array([c.to_pylist()], pa.list_(c.type)) for c in table.columns]
-        ends = [pa.array([table.column(0)[i].as_py()], pa.binary()) for i in (0, -1)]
-        names = [field.split(" ")[0] for field in _CHUNK.split(", ")]
-        return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([number], pa.int32()), *ends, *lists], names)
-
-    for batch in batches:
-        begin = 0
-        for at, key in enumerate(batch.column(0)):
-            size += len(key.as_py()) + WIDTH
-            if size >= CHUNK_BYTES:
-                held.append(batch.slice(begin, at + 1 - begin))
-                yield packed()
-                begin, number, size, held = at + 1, number + 1, 0, []
-        if begin < len(batch):
-            held.append(batch.slice(begin))
-    if held:
-        yield packed()
+def _packed(part: int, number: int, held: list[pa.RecordBatch]) -> pa.RecordBatch:
+    columns = pa.Table.from_batches(held).combine_chunks().columns
+    ends = [pa.array([columns[0][i].as_py()], pa.binary()) for i in (0, -1)]
+    lists = [pa.array([c.to_pylist()], pa.list_(c.type)) for c in columns]
+    names = [field.split(" ")[0] for field in _CHUNK.split(", ")]
+    return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([number], pa.int32()), *ends, *lists], names)
+
+
+def _chunks(most: int):
+    """Sorted rows packed into chunks of about ``most`` bytes, one row each."""
+
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, number, size, held = TaskContext.get().partitionId(), 0, 0, []
+        for batch in batches:
+            begin = 0
+            for at, key in enumerate(batch.column(0)):
+                size += len(key.as_py()) + WIDTH
+                if size >= most:
+                    yield _packed(part, number, [*held, batch.slice(begin, at + 1 - begin)])
+                    begin, number, size, held = at + 1, number + 1, 0, []
+            if begin < len(batch):
+                held.append(batch.slice(begin))
+        if held:
+            yield _packed(part, number, held)
+
+    return chunks
 
 
 def _chunk_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -267,7 +270,7 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None)
     runs = keyed.select("name", "conv_id").repartition("name").sortWithinPartitions("name", "conv_id")
     ends = runs.mapInArrow(_hashed_runs, "name binary, ends string")
     ordered = distinct.join(ends, "name").select("key", "n", "conv_id", "ends", "words").repartitionByRange("key").sortWithinPartitions("key")
-    ordered.mapInArrow(_chunks, _CHUNK).write.parquet(f"{folder}/chunks")
+    ordered.mapInArrow(_chunks(CHUNK_BYTES), _CHUNK).write.parquet(f"{folder}/chunks")
     chunks = spark.read.parquet(f"{folder}/chunks")
 
     # The keys beside each chunk: of the same part, or else of the parts next to it, of which there are few.
