@@ -8,15 +8,17 @@ if the merge rules, run over both, would never join across their border; these
 answers are kept in a pair table. A sequence whose neighbours all agree is
 exactly what the merge loop gives, so each place in a word is reached once.
 
-Decoding cuts token texts out of one string that holds the whole vocabulary,
-by a table of offsets.
+Decoding looks each id up in a table of all token texts, which is part of the
+query's plan, so that it needs no Python.
 """
 
 from __future__ import annotations
 
 import json
 import math
+import re
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,12 +31,10 @@ from pyspark.sql import functions as F
 
 from lapline.llm.text import pieces, read_vocabulary
 
-#: Text pieces and token pairs remembered during a task; about 40 and 25 MB at most.
-CACHE_PIECES, CACHE_PAIRS = 200_000, 200_000
+#: Text pieces and token pairs remembered during a task; about 100 and 25 MB at most.
+CACHE_PIECES, CACHE_PAIRS = 500_000, 200_000
 #: Longer pieces are rare and not remembered, so the memory has a bound in bytes, too.
 CACHED_LENGTH = 40
-#: Texts put together at once.
-DECODED_ROWS = 200
 #: Stands for the end of a word inside the encoder; not in the byte alphabet.
 _END = "\n"
 
@@ -147,50 +147,44 @@ class WordBpe:
             # Letters are lowered one by one: a sigma at a word's end stays the common one.
             lowered = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
             for word in self.word_pattern.findall(lowered):
-                ids += self.encode_word(word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(self.to_alphabet))
+                ids += self.encode_plain(word)
         return ids
 
-
-class TokenTexts:
-    """The decoder of one ``tokenizers`` JSON file: all token texts in one string, and where each begins."""
-
-    def __init__(self, spec: str):
-        data = json.loads(spec)
-        texts = {i: entry for entry, i in data["model"]["vocab"].items()} | {t["id"]: t["content"] for t in data["added_tokens"]}
-        encoded = [texts.get(i, "").encode() for i in range(max(texts) + 1)]
-        self.blob = np.frombuffer(b"".join(t + b" " for t in encoded), np.uint8)
-        self.offsets = np.concatenate([[0], np.cumsum([len(t) + 1 for t in encoded])])
-
-    def decode(self, ids: np.ndarray, ends: np.ndarray) -> pa.Array:
-        """Texts of several documents: ``ids`` of all, cut at ``ends``; token texts are joined by one space."""
-        begins = self.offsets[ids]
-        lengths = self.offsets[ids + 1] - begins
-        stops = np.concatenate([[0], np.cumsum(lengths)])
-        text = self.blob[np.repeat(begins - stops[:-1], lengths) + np.arange(stops[-1])].tobytes()
-        starts = np.concatenate([[0], ends[:-1]])
-        return pa.array([text[a : b - 1] if b > a else b"" for a, b in zip(stops[starts], stops[ends])], pa.binary()).cast(pa.string())
+    def encode_plain(self, word: str) -> list[int]:
+        """Token ids of one word in lower case."""
+        return self.encode_word(word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(self.to_alphabet))
 
 
 class PieceIds(dict):
     """Ids of each text piece as 32-bit integers in one byte string, worked out when first asked for."""
 
+    #: Letters of Latin-1 and punctuation: always words of their own, and the same in every normal form.
+    plain = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,;:!?]*)")
+
     def __init__(self, spec: str):
-        super().__init__({"": b""})
+        super().__init__()
         self.bpe = WordBpe(spec)
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.bpe.encode(piece), np.int32).tobytes()
+        parts = self.plain.fullmatch(piece)
+        if parts and parts[2]:
+            return self[parts[1]] + self[parts[2]]
+        ids = self.older.pop(piece, None)
+        if ids is None:
+            ids = array("i", self.bpe.encode_plain(piece.lower()) if parts else self.bpe.encode(piece)).tobytes()
         if len(piece) <= CACHED_LENGTH:
-            if len(self) >= CACHE_PIECES:
-                self.forget()
+            if len(self) >= CACHE_PIECES // 2:  # what is not asked for again before the next time goes
+                self.older = dict(self)
+                self.clear()
             self[piece] = ids
         return ids
 
     def forget(self) -> None:
         """Give back the memory of everything worked out so far."""
         self.clear()
+        self.older.clear()
         self.bpe.agree.clear()
-        self[""] = b""
 
 
 @lru_cache(maxsize=1)
@@ -198,11 +192,6 @@ def _worker_ids(spec: str) -> PieceIds:
     return PieceIds(spec)
 
 
-@lru_cache(maxsize=1)
-def _worker_texts(spec: str) -> TokenTexts:
-    return TokenTexts(spec)
-
-
 def encode(text: Column, vocabulary_path: str) -> Column:
     """Token ids of each text as an array; NULL and empty texts give an empty array.
 
@@ -230,14 +219,8 @@ def decode(ids: Column, vocabulary_path: str) -> Column:
 
     NULL and empty arrays give an empty text.
     """
-    spec = read_vocabulary(vocabulary_path)
-
-    @F.arrow_udf("string")
-    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        texts_of = _worker_texts(spec)
-        for batch in batches:
-            slices = [batch.slice(at, DECODED_ROWS) for at in range(0, len(batch), DECODED_ROWS)]
-            texts = [texts_of.decode(np.asarray(s.flatten(), np.int64), np.cumsum(s.value_lengths())) for s in slices]
-            yield pa.concat_arrays(texts) if texts else pa.array([], pa.string())
-
-    return decoded(F.coalesce(ids, F.array().cast("array<int>")))
+    data = json.loads(read_vocabulary(vocabulary_path))
+    texts = {i: entry for entry, i in data["model"]["vocab"].items()} | {t["id"]: t["content"] for t in data["added_tokens"]}
+    # One constant of a few hundred KB, which Spark cuts into the table once.
+    table = F.split(F.lit("\0".join(texts.get(i, "") for i in range(max(texts) + 1))), "\0")
+    return F.coalesce(F.array_join(F.transform(ids, lambda i: F.get(table, i)), " "), F.lit(""))
