@@ -26,7 +26,7 @@ from lapline.session import work_dir
 #: Children of a node.
 CHILDREN = 8
 #: Levels that one task adds at once.
-LEVELS = 4
+LEVELS = 3
 
 _NODE = "tree string, level int, index long, digest string, width long"
 _STEP = "array<struct<before: string, after: string>>"
