@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 
 from lapline.llm.text import pieces, read_vocabulary
 
-#: Text pieces and token pairs remembered during a task; about 100 and 25 MB at most.
-CACHE_PIECES, CACHE_PAIRS = 500_000, 200_000
+#: Text pieces and token pairs remembered by one Python worker; about 150 and 25 MB at most.
+CACHE_PIECES, CACHE_PAIRS = 800_000, 200_000
 #: Longer pieces are rare and not remembered, so the memory has a bound in bytes, too.
 CACHED_LENGTH = 40
 #: Stands for the end of a word inside the encoder; not in the byte alphabet.
@@ -180,12 +180,6 @@ class PieceIds(dict):
             self[piece] = ids
         return ids
 
-    def forget(self) -> None:
-        """Give back the memory of everything worked out so far."""
-        self.clear()
-        self.older.clear()
-        self.bpe.agree.clear()
-
 
 @lru_cache(maxsize=1)
 def _worker_ids(spec: str) -> PieceIds:
@@ -203,13 +197,10 @@ def encode(text: Column, vocabulary_path: str) -> Column:
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ids = _worker_ids(spec)
-        try:
-            for batch in batches:
-                rows = [b"".join(map(ids.__getitem__, pieces(t.as_py()))) for t in batch]
-                ends = np.concatenate([[0], np.cumsum([len(r) // 4 for r in rows])]).astype(np.int32)
-                yield pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(rows), np.int32))
-        finally:  # the worker may serve other jobs next
-            ids.forget()
+        for batch in batches:
+            rows = [b"".join(map(ids.__getitem__, pieces(t.as_py()))) for t in batch]
+            ends = np.concatenate([[0], np.cumsum([len(r) // 4 for r in rows])]).astype(np.int32)
+            yield pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(rows), np.int32))
 
     return encoded(F.coalesce(text, F.lit("")))
 
