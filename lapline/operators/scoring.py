@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lapline.functions import positive
 from lapline.operators.keys import ORDER, SERIES, STINT
-
+from lapline.operators.stints import stint_rollup
 
 
 def _zero() -> Column:
@@ -162,6 +162,40 @@ def stint_backtest(rollup: DataFrame, index_origin: int = 0) -> DataFrame:
     ).withColumn("diff_s", F.col("predicted_s") - F.col("real_s"))
 
 
+def unseen_driver_backtest(samples: DataFrame) -> DataFrame:
+    """Per series: real total against a prediction from the other series' laps on the same compounds.
+
+    ``samples`` is the output of ``stint_fit_sample``. A line needs only sums
+    over its sample, so the sums of a race's compound less those of the series
+    give the line of all others, without a fit per series. Indexes are whole
+    numbers and their sums exact, which shows whether the others have at least
+    two different ones. Stints without such a line are not scored.
+    """
+    y = F.when(F.col("in_fit"), F.col("lap_time_s"))
+    whole = F.col("idx").cast("decimal(38,0)")
+    sums = {"_n": F.count("idx").cast("decimal(38,0)"), "_x": F.sum(whole), "_xx": F.sum(whole * whole), "_y": F.sum(y), "_xy": F.sum(y * F.col("idx"))}
+    per_stint = stint_rollup(samples, further=sums)
+    own = per_stint.groupBy(*SERIES, "compound").agg(
+        *(F.sum(c).alias(c) for c in sums),
+        F.collect_list(F.struct("total_laps", "pit_loss", "real_s")).alias("_stints"),
+    )
+    every = own.groupBy("race_id", "compound").agg(*(F.sum(c).alias(f"{c}_all") for c in sums))
+    rest = own.join(every, ["race_id", "compound"]).select(*SERIES, "_stints", *((F.col(f"{c}_all") - F.col(c)).alias(c) for c in sums))
+    spread = F.col("_n") * F.col("_xx") - F.col("_x") * F.col("_x")
+    n, x = F.col("_n").cast("double"), F.col("_x").cast("double")
+    slope = F.when(spread > 0, (n * F.col("_xy") - x * F.col("_y")) / spread.cast("double"))
+    lines = rest.withColumn("deg_rate", slope).withColumn("base_pace", (F.col("_y") - F.col("deg_rate") * x) / n)
+    stints = lines.select(*SERIES, "deg_rate", "base_pace", F.inline("_stints"))
+    scored = F.col("deg_rate").isNotNull()
+    total = stint_prediction_total(F.col("base_pace"), F.col("deg_rate"), F.col("pit_loss"), F.col("total_laps"))
+    laps = lambda which: F.coalesce(F.sum(F.when(which, F.col("total_laps"))), F.lit(0))
+    totals = stints.groupBy(*SERIES).agg(
+        laps(scored).alias("n_laps"), laps(~scored).alias("n_unscored"),
+        F.sum(F.when(scored, F.col("real_s"))).alias("real_s"), F.sum(F.when(scored, total)).alias("predicted_s"),
+    )
+    return totals.withColumn("ratio", F.col("predicted_s") / F.col("real_s"))
+
+
 def pit_loss_what_if(rollup: DataFrame, loss_s: float = 22.0) -> DataFrame:
     """Re-score every series with ``loss_s`` charged at every stop instead of the recorded one.
 
@@ -187,5 +221,5 @@ def pit_loss_what_if(rollup: DataFrame, loss_s: float = 22.0) -> DataFrame:
 __all__ = [
     "actual_vs_predicted", "backtest_totals", "lap_prediction", "pit_loss_what_if", "predicted_laps",
     "predicted_race_time", "score_plans", "series_prediction", "stint_backtest", "stint_prediction_total",
-    "with_stint_pit_loss",
+    "unseen_driver_backtest", "with_stint_pit_loss",
 ]

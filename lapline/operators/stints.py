@@ -157,9 +157,12 @@ def _pit_loss(last_stop: Column, is_last_stint: Column, default_pit_loss_s: floa
     )
 
 
-def stint_rollup(samples: DataFrame, default_pit_loss_s: float = DEFAULT_PIT_LOSS_S) -> DataFrame:
+def stint_rollup(samples: DataFrame, default_pit_loss_s: float = DEFAULT_PIT_LOSS_S,
+                 further: dict[str, Column] | None = None) -> DataFrame:
     """One row per stint with summary, stop facts of its last row, fit and pit loss.
 
+    ``further`` names more aggregates over a stint's rows.
+
     ``samples`` is the output of :func:`stint_fit_sample`. The grouping keys
     contain the series key, so the aggregation reuses the series exchange.
     The last row is taken with ``max_by`` in series order, so a repeated last
@@ -181,6 +184,7 @@ def stint_rollup(samples: DataFrame, default_pit_loss_s: float = DEFAULT_PIT_LOS
         F.max("n_stints").alias("n_stints"),
         last.alias("_last"),
         *_fit_aggregates(),
+        *(column.alias(name) for name, column in (further or {}).items()),
     )
     return agg.select(
         "race_id", "season", "location", "driver_code", "stint_no", "compound",
@@ -192,7 +196,7 @@ def stint_rollup(samples: DataFrame, default_pit_loss_s: float = DEFAULT_PIT_LOS
         "n_points", "base_pace", "deg_rate",
         _pit_loss(F.col("_last.pitstopduration"), F.col("stint_no") == F.col("n_stints"),
                   default_pit_loss_s).alias("pit_loss"),
-        "n_stints",
+        "n_stints", *(further or {}),
     )
 
 

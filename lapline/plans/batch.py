@@ -2,7 +2,8 @@
 
 Each job takes a session and the folder holding the tables, reads what it
 needs with the declared schemas, and returns one DataFrame with a fixed
-column list. Jobs are lazy: nothing runs until the result is consumed.
+column list. Little runs before the result is consumed: the joins count the
+races and drivers first, and the ratings are worked out step by step.
 """
 
 from __future__ import annotations
@@ -12,12 +13,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapline.operators import duels as D
 from lapline.operators import laps as L
 from lapline.operators import pace as P
 from lapline.operators import races as R
 from lapline.operators import reports as X
 from lapline.operators import scoring as C
 from lapline.operators import stints as S
+from lapline.operators import strategy as T
+from lapline.operators.ratings import driver_pace_ratings as _ratings
+from lapline.operators.repair import repaired_lap_times
 from lapline.sources.tables import TimingTables, timing_scan as _scan
 
 
@@ -288,3 +293,38 @@ def qualifying_vs_race_pace(spark: SparkSession, root: str) -> DataFrame:
 def retirement_rates(spark: SparkSession, root: str) -> DataFrame:
     t = TimingTables(spark, root)
     return X.retirement_rates(t.retirements, t.starterfields, t.races)
+
+
+def unseen_driver_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return C.unseen_driver_backtest(_samples(TimingTables(spark, root)))
+
+
+def race_strategy_search(spark: SparkSession, root: str) -> DataFrame:
+    t = TimingTables(spark, root)
+    return T.search_strategies(T.pace_lines(_samples(t)), t.races)
+
+
+def strategy_review(spark: SparkSession, root: str) -> DataFrame:
+    t = TimingTables(spark, root)
+    return T.review_strategies(_clean(t), T.pace_lines(_samples(t)))
+
+
+def driver_pace_ratings(spark: SparkSession, root: str) -> DataFrame:
+    return _ratings(_clean(TimingTables(spark, root)))
+
+
+def lap_time_repair(spark: SparkSession, root: str) -> DataFrame:
+    return repaired_lap_times(TimingTables(spark, root).laps)
+
+
+def undercut_duels(spark: SparkSession, root: str) -> DataFrame:
+    return D.undercut_duels(_clean(TimingTables(spark, root)))
+
+
+def pit_rejoin_places(spark: SparkSession, root: str, loss_s: float = S.DEFAULT_PIT_LOSS_S) -> DataFrame:
+    return D.pit_rejoin_places(TimingTables(spark, root).laps, loss_s)
+
+
+def teammate_duels(spark: SparkSession, root: str) -> DataFrame:
+    t = TimingTables(spark, root)
+    return D.teammate_duels(_clean(t), t.races, t.starterfields, t.qualifyings)

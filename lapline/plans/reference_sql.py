@@ -532,6 +532,95 @@ MODEL_BACKTEST_RUN = BACKTEST_TOTALS
 RACE_EXPLORATION = FASTEST_DRIVERS
 
 # Statements by job name.
+UNSEEN_DRIVER_BACKTEST = "WITH " + MODELS + """,
+used AS (
+  SELECT s.*, t.compound FROM sample s JOIN stab t USING (race_id, driver_code, stint_no)
+),
+refit AS (
+  SELECT t.race_id, t.driver_code, t.stint_no, count(DISTINCT o.idx) AS n_idx,
+         regr_intercept(o.lap_time_s, o.idx) AS base_pace, regr_slope(o.lap_time_s, o.idx) AS deg_rate
+  FROM stab t LEFT JOIN used o ON o.race_id = t.race_id AND o.compound = t.compound AND o.driver_code <> t.driver_code
+  GROUP BY t.race_id, t.driver_code, t.stint_no
+),
+scored AS (
+  SELECT t.race_id, t.driver_code, t.total_laps, t.real_s, f.n_idx >= 2 AS ok,
+         t.total_laps * f.base_pace + f.deg_rate * t.total_laps * (t.total_laps - 1) / 2 + coalesce(t.pit_loss, 0) AS predicted_s
+  FROM stab t JOIN refit f USING (race_id, driver_code, stint_no)
+),
+totals AS (
+  SELECT race_id, driver_code, coalesce(sum(total_laps) FILTER (ok), 0)::BIGINT AS n_laps,
+         coalesce(sum(total_laps) FILTER (NOT ok), 0)::BIGINT AS n_unscored,
+         sum(real_s) FILTER (ok) AS real_s, sum(predicted_s) FILTER (ok) AS predicted_s
+  FROM scored GROUP BY race_id, driver_code
+)
+SELECT *, predicted_s / real_s AS ratio FROM totals"""
+
+LAP_TIME_REPAIR = f"""
+WITH parsed AS (
+  SELECT race_id, driver_id, lapno, position, {_parse('laptime')} AS t, {_parse('racetime')} AS clock FROM laps
+),
+clocks AS (
+  SELECT race_id, driver_id, lapno, min(clock) AS clock FROM parsed WHERE clock IS NOT NULL
+  GROUP BY race_id, driver_id, lapno HAVING count(DISTINCT clock) = 1
+),
+timed AS (
+  SELECT p.*, CASE WHEN p.t > 0 THEN p.t WHEN p.lapno = 1 THEN p.clock ELSE p.clock - c.clock END AS lap_time_s
+  FROM parsed p LEFT JOIN clocks c ON c.race_id = p.race_id AND c.driver_id = p.driver_id AND c.lapno = p.lapno - 1
+)
+SELECT race_id, driver_id, lapno AS lap, position, lap_time_s, NOT coalesce(t > 0, false) AS rebuilt
+FROM timed WHERE lap_time_s > 0"""
+
+UNDERCUT_DUELS = "WITH " + CLEAN + """,
+car AS (
+  SELECT race_id, driver_id, lap, min(position) AS place, bool_or(is_pit) AS stops FROM clean GROUP BY race_id, driver_id, lap
+),
+pairs AS (
+  SELECT f.race_id, f.driver_id AS follower_id, l.driver_id AS leader_id, f.lap + 1 AS s
+  FROM car f JOIN car l ON l.race_id = f.race_id AND l.lap = f.lap AND l.place < f.place
+  WHERE NOT EXISTS (FROM car b WHERE b.race_id = f.race_id AND b.lap = f.lap AND b.place > l.place AND b.place < f.place)
+    AND EXISTS (FROM car b WHERE b.race_id = f.race_id AND b.driver_id = f.driver_id AND b.lap = f.lap + 1 AND b.stops)
+    AND NOT EXISTS (FROM car b WHERE b.race_id = f.race_id AND b.driver_id = l.driver_id AND b.lap = f.lap + 1 AND b.stops)
+),
+answered AS (
+  SELECT p.*, (SELECT min(lap) FROM car b WHERE b.race_id = p.race_id AND b.driver_id = p.leader_id AND b.lap > p.s AND b.stops) AS t
+  FROM pairs p
+)
+SELECT a.race_id, follower_id, leader_id, s AS follower_stop, t AS leader_stop, f.place < l.place AS follower_ahead
+FROM answered a
+JOIN car f ON f.race_id = a.race_id AND f.driver_id = follower_id AND f.lap = t + 1
+JOIN car l ON l.race_id = a.race_id AND l.driver_id = leader_id AND l.lap = t + 1
+WHERE NOT EXISTS (FROM car b WHERE b.race_id = a.race_id AND b.driver_id = follower_id AND b.lap > s AND b.lap <= t + 1 AND b.stops)"""
+
+PIT_REJOIN_PLACES = f"""
+WITH car AS (
+  SELECT race_id, driver_id, lapno AS lap, round(min({_parse('racetime')}) * 1000)::BIGINT AS clock,
+         bool_or(coalesce(NOT isnan(pitstopduration) AND pitstopduration > 0, false)) AS stops
+  FROM laps GROUP BY race_id, driver_id, lapno
+)
+SELECT c.race_id, c.driver_id, c.lap, 1 + count(*) FILTER (r.clock < c.clock) AS place,
+       1 + count(*) FILTER (r.clock < c.clock + 22000) AS rejoin_place,
+       (c.clock + 22000 - max(r.clock) FILTER (r.clock < c.clock + 22000)) / 1000 AS gap_ahead_s
+FROM car c LEFT JOIN car r ON r.race_id = c.race_id AND r.lap = c.lap AND r.driver_id <> c.driver_id
+WHERE c.clock IS NOT NULL AND NOT c.stops GROUP BY c.race_id, c.driver_id, c.lap, c.clock"""
+
+TEAMMATE_DUELS = "WITH " + CLEAN + """,
+pace AS (SELECT race_id, driver_id, median(lap_time_s) AS pace FROM clean GROUP BY race_id, driver_id),
+quali AS (SELECT race_id, driver_id, min(position) AS quali FROM qualifyings GROUP BY race_id, driver_id),
+cars AS (
+  SELECT r.season, s.race_id, s.driver_id, s.team, q.quali, p.pace, s.resultposition AS result
+  FROM starterfields s JOIN races r ON r.id = s.race_id
+  LEFT JOIN quali q ON q.race_id = s.race_id AND q.driver_id = s.driver_id
+  LEFT JOIN pace p ON p.race_id = s.race_id AND p.driver_id = s.driver_id
+  WHERE r.season IS NOT NULL
+)
+SELECT a.season, a.driver_id, count(*) AS n_duels,
+       count(*) FILTER (a.quali < b.quali) AS quali_won, count(*) FILTER (a.quali > b.quali) AS quali_lost,
+       count(*) FILTER (a.pace < b.pace) AS pace_won, count(*) FILTER (a.pace > b.pace) AS pace_lost,
+       count(*) FILTER (a.result < b.result) AS result_won, count(*) FILTER (a.result > b.result) AS result_lost
+FROM cars a JOIN cars b ON a.race_id = b.race_id AND a.team = b.team AND a.driver_id <> b.driver_id
+GROUP BY a.season, a.driver_id"""
+
+
 STATEMENTS: dict[str, str] = {
     "timing_scan": TIMING_SCAN,
     "laps_with_meta": LAPS_WITH_META,
@@ -599,4 +688,9 @@ STATEMENTS: dict[str, str] = {
     "live_driver_trace_stream": DRIVER_TRACE,
     "live_pit_stops_stream": LIVE_PIT_STOPS_STREAM,
     "race_exploration": RACE_EXPLORATION,
+    "unseen_driver_backtest": UNSEEN_DRIVER_BACKTEST,
+    "lap_time_repair": LAP_TIME_REPAIR,
+    "undercut_duels": UNDERCUT_DUELS,
+    "pit_rejoin_places": PIT_REJOIN_PLACES,
+    "teammate_duels": TEAMMATE_DUELS,
 }
