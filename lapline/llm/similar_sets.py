@@ -41,7 +41,7 @@ SPARE = 0.15
 DIVISIONS = 12
 #: A key shared by more sets than this is widely shared.
 WIDE = 64
-#: Bits of the sketch that rules out most pairs before their texts are compared.
+#: Least bits of the sketch that rules out most pairs before their texts are compared.
 SKETCH_BITS = 2048
 #: Most texts compared with one other text in one task.
 TEXTS = 1000
@@ -139,8 +139,28 @@ def set_id(shingles: np.ndarray) -> int:
 
 
 def sketch(shingles: np.ndarray) -> bytes:
-    """Whether an odd number of shingles falls on each bit: two sketches never differ in more bits than the sets in shingles."""
-    return np.packbits(np.bincount((mix(shingles) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1).tobytes()
+    """Whether an odd number of shingles falls on each bit: two sketches never differ in more bits than the sets in shingles.
+
+    There are about as many bits as shingles, a power of two of them. With far
+    fewer, the sketches of any two large sets would differ in half their bits.
+    """
+    bits = max(SKETCH_BITS, 1 << max(len(shingles) - 1, 0).bit_length())
+    return np.packbits(np.bincount((mix(shingles) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).tobytes()
+
+
+def folded(sketch: bytes, length: int = SKETCH_BITS // 8) -> bytes:
+    """The sketch that the same set has with fewer bits."""
+    while len(sketch) > length:
+        half = len(sketch) // 2
+        sketch = np.bitwise_xor(*np.frombuffer(sketch, np.uint8).reshape(2, half)).tobytes()
+    return sketch
+
+
+def least_different(a: bytes, b: bytes) -> int:
+    """In how many shingles two sets differ at least, by their sketches."""
+    length = min(len(a), len(b))
+    pair = np.frombuffer(folded(a, length) + folded(b, length), np.uint64).reshape(2, -1)
+    return int(np.bitwise_count(pair[0] ^ pair[1]).sum())
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,7 +232,9 @@ def _shared_keys(table: pa.Table) -> pa.Table:
     groups: dict[bytes, list] = {}
     for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
         if b - a > 1:
-            groups.setdefault(name[a:b].tobytes(), [0, spare[a:b]])[0] += 1
+            group = groups.setdefault(name[a:b].tobytes(), [0, spare[a:b]])
+            group[0] += 1
+            group[1] = np.minimum(group[1], spare[a:b])
     members = [np.frombuffer(g, np.int64) for g in groups]
     return pa.table(
         {
@@ -253,8 +275,8 @@ def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs that may be similar by their sizes and sketches, with the least number of shingles in which they differ."""
     for batch in batches:
         sizes = np.asarray(batch["size_a"]), np.asarray(batch["size_b"])
-        sketches = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint64).reshape(len(batch), -1) for c in ("sketch_a", "sketch_b"))
-        differ = np.bitwise_count(np.bitwise_xor(*sketches)).sum(axis=1, dtype=np.int64)
+        pairs = zip(batch["sketch_a"].to_pylist(), batch["sketch_b"].to_pylist())
+        differ = np.fromiter((least_different(a, b) for a, b in pairs), np.int64, len(batch))
         near = (np.minimum(*sizes) * 4 >= np.maximum(*sizes) * 3) & (differ * 7 <= sum(sizes))
         names = ["a", "b", "doc_a", "doc_b"]
         yield pa.RecordBatch.from_arrays([*(batch[c] for c in names), pa.array(differ)], [*names, "differ"]).filter(pa.array(near))
@@ -318,13 +340,17 @@ def _open_pairs(closest: bool):
             least: dict[int, tuple[int, int, int]] = {}
             for members in batch.column(0).to_pylist():
                 names, labels, sizes = (np.array([m[k] for m in members], np.int64) for k in ("set", "label", "n_shingles"))
-                sketches = np.frombuffer(b"".join(m["sketch"] for m in members), np.uint64).reshape(len(members), -1)
+                sketches = np.frombuffer(b"".join(folded(m["sketch"]) for m in members), np.uint64).reshape(len(members), -1)
                 sought, compared = (np.array([m[k] for m in members], bool) for k in ("sought", "with"))
                 for i in np.flatnonzero(sought):
                     near = np.flatnonzero(compared & (labels != labels[i]) & (np.minimum(sizes, sizes[i]) * 4 >= np.maximum(sizes, sizes[i]) * 3))
                     differ = np.bitwise_count(sketches[near] ^ sketches[i]).sum(axis=1, dtype=np.int64)
                     kept = differ * 7 <= sizes[near] + sizes[i]
                     near, differ = near[kept], differ[kept]
+                    if len(near) and len(members[i]["sketch"]) > SKETCH_BITS // 8:  # all that is near is large, too
+                        differ = np.array([least_different(members[i]["sketch"], members[n]["sketch"]) for n in near])
+                        kept = differ * 7 <= sizes[near] + sizes[i]
+                        near, differ = near[kept], differ[kept]
                     if closest and len(near):
                         best = differ.argmin()
                         pair = (int(differ[best]), int(names[i]), int(names[near[best]]))
@@ -352,7 +378,8 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     docs.mapInArrow(_sets, "doc_id long, n_shingles long, set long, sketch binary").write.parquet(f"{folder}/documents")
     documents = spark.read.parquet(f"{folder}/documents")
     named = documents.where("set is not null and doc_id is not null").groupBy("set")
-    sets = named.agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
+    named.agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")).write.parquet(f"{folder}/sets")
+    sets = spark.read.parquet(f"{folder}/sets")
 
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     filed = docs.where("doc_id is not null").select("text").mapInArrow(_filed_keys(buckets), "bucket int, keys binary, entries binary, sets binary, spares binary")
@@ -365,8 +392,8 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         return both.mapInArrow(_close_pairs, "a long, b long, doc_a long, doc_b long, differ long")
 
     # First each set with the closest of those that come first in a group of its own.
-    firsts = groups.select(F.col("sets")[0].alias("a"), F.explode("sets").alias("b")).where("a != b").distinct()
-    closest = close(firsts).groupBy("b").agg(F.min_by(F.struct("a", "doc_a", "doc_b"), F.struct("differ", "a")).alias("pair"))
+    groups.select(F.col("sets")[0].alias("a"), F.explode("sets").alias("b")).where("a != b").distinct().write.parquet(f"{folder}/firsts")
+    closest = close(spark.read.parquet(f"{folder}/firsts")).groupBy("b").agg(F.min_by(F.struct("a", "doc_a", "doc_b"), F.struct("differ", "a")).alias("pair"))
     _verified(docs, closest.select("b", "pair.*")).write.parquet(f"{folder}/links")
     labels = connected(spark.read.parquet(f"{folder}/links"))
 
@@ -376,8 +403,11 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     wide_keys = F.sum(F.when(F.col("wide"), F.col("keys")).otherwise(0))
     bound = filed_in.groupBy("sets").agg(wide_keys.alias("keys"), F.min("spares").alias("spares")).where("keys > spares")
     bound = bound.select(F.col("sets").alias("set"), F.lit(True).alias("bound"))
-    members = groups.select(F.xxhash64("sets").alias("group"), (F.size("sets") > WIDE).alias("wide"), F.explode("sets").alias("set"))
-    members = members.join(bound, "set", "left").where("not wide or bound").select("group", "set")
+    # Near copies share many keys, often in different buckets: one group is enough.
+    different = groups.select(F.xxhash64("sets").alias("group"), "sets").dropDuplicates(["group"])
+    members = different.select("group", (F.size("sets") > WIDE).alias("wide"), F.explode("sets").alias("set"))
+    members.join(bound, "set", "left").where("not wide or bound").select("group", "set").write.parquet(f"{folder}/members")
+    members = spark.read.parquet(f"{folder}/members")
     # Most components join over their closest pair, which leaves few pairs to name in full.
     for closest in (True, False):
         apart = members.join(labels, F.col("set") == F.col("node"), "left").select("group", "set", F.coalesce("label", "set").alias("label"))
