@@ -42,7 +42,7 @@ DIVISIONS = 12
 #: A key shared by more sets than this is widely shared.
 WIDE = 64
 #: Least bits of the sketch that rules out most pairs before their texts are compared.
-SKETCH_BITS = 2048
+SKETCH_BITS = 128
 #: Most texts compared with one other text in one task.
 TEXTS = 1000
 #: About how many sets of one group are compared with as many others in one task.
@@ -148,19 +148,27 @@ def sketch(shingles: np.ndarray) -> bytes:
     return np.packbits(np.bincount((mix(shingles) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).tobytes()
 
 
-def folded(sketch: bytes, length: int = SKETCH_BITS // 8) -> bytes:
-    """The sketch that the same set has with fewer bits."""
+def folded(sketch: bytes, length: int) -> bytes:
+    """The sketch that the same set has with fewer bits; ``length`` counts bytes."""
     while len(sketch) > length:
         half = len(sketch) // 2
         sketch = np.bitwise_xor(*np.frombuffer(sketch, np.uint8).reshape(2, half)).tobytes()
     return sketch
 
 
-def least_different(a: bytes, b: bytes) -> int:
-    """In how many shingles two sets differ at least, by their sketches."""
-    length = min(len(a), len(b))
-    pair = np.frombuffer(folded(a, length) + folded(b, length), np.uint64).reshape(2, -1)
-    return int(np.bitwise_count(pair[0] ^ pair[1]).sum())
+def _bits(sketches: list[bytes], length: int) -> np.ndarray:
+    return np.frombuffer(b"".join(folded(s, length) for s in sketches), np.uint64).reshape(len(sketches), length // 8)
+
+
+def least_different(a: list[bytes], b: list[bytes]) -> np.ndarray:
+    """In how many shingles the sets of each pair differ at least, by their sketches."""
+    lengths = np.fromiter((min(len(x), len(y)) for x, y in zip(a, b)), np.int64, len(a))
+    differ = np.zeros(len(a), np.int64)
+    for length in np.unique(lengths).tolist():
+        at = np.flatnonzero(lengths == length)
+        sides = (_bits([side[i] for i in at], length) for side in (a, b))
+        differ[at] = np.bitwise_count(np.bitwise_xor(*sides)).sum(axis=1, dtype=np.int64)
+    return differ
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -275,8 +283,7 @@ def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs that may be similar by their sizes and sketches, with the least number of shingles in which they differ."""
     for batch in batches:
         sizes = np.asarray(batch["size_a"]), np.asarray(batch["size_b"])
-        pairs = zip(batch["sketch_a"].to_pylist(), batch["sketch_b"].to_pylist())
-        differ = np.fromiter((least_different(a, b) for a, b in pairs), np.int64, len(batch))
+        differ = least_different(batch["sketch_a"].to_pylist(), batch["sketch_b"].to_pylist())
         near = (np.minimum(*sizes) * 4 >= np.maximum(*sizes) * 3) & (differ * 7 <= sum(sizes))
         names = ["a", "b", "doc_a", "doc_b"]
         yield pa.RecordBatch.from_arrays([*(batch[c] for c in names), pa.array(differ)], [*names, "differ"]).filter(pa.array(near))
@@ -340,17 +347,20 @@ def _open_pairs(closest: bool):
             least: dict[int, tuple[int, int, int]] = {}
             for members in batch.column(0).to_pylist():
                 names, labels, sizes = (np.array([m[k] for m in members], np.int64) for k in ("set", "label", "n_shingles"))
-                sketches = np.frombuffer(b"".join(folded(m["sketch"]) for m in members), np.uint64).reshape(len(members), -1)
+                # Sets of similar size have sketches of the same length, or one of twice that length.
+                sketches = [m["sketch"] for m in members]
+                lengths = np.array([len(s) for s in sketches])
+                bits = {n: _bits([s if len(s) in (n, 2 * n) else bytes(n) for s in sketches], n) for n in np.unique(lengths).tolist()}
                 sought, compared = (np.array([m[k] for m in members], bool) for k in ("sought", "with"))
                 for i in np.flatnonzero(sought):
                     near = np.flatnonzero(compared & (labels != labels[i]) & (np.minimum(sizes, sizes[i]) * 4 >= np.maximum(sizes, sizes[i]) * 3))
-                    differ = np.bitwise_count(sketches[near] ^ sketches[i]).sum(axis=1, dtype=np.int64)
+                    differ = np.zeros(len(near), np.int64)
+                    shorter = np.minimum(lengths[near], lengths[i])
+                    for n in np.unique(shorter).tolist():
+                        at = shorter == n
+                        differ[at] = np.bitwise_count(bits[n][near[at]] ^ bits[n][i]).sum(axis=1, dtype=np.int64)
                     kept = differ * 7 <= sizes[near] + sizes[i]
                     near, differ = near[kept], differ[kept]
-                    if len(near) and len(members[i]["sketch"]) > SKETCH_BITS // 8:  # all that is near is large, too
-                        differ = np.array([least_different(members[i]["sketch"], members[n]["sketch"]) for n in near])
-                        kept = differ * 7 <= sizes[near] + sizes[i]
-                        near, differ = near[kept], differ[kept]
                     if closest and len(near):
                         best = differ.argmin()
                         pair = (int(differ[best]), int(names[i]), int(names[near[best]]))

@@ -106,3 +106,17 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert found["v1"]["headers"] == {"etag": '"1"', "date": "now", "content-type": "text/html"}
     assert found["v2"]["headers"] == {"etag": '"2"', "vary": "new"}
     assert resolve_revisits(records.limit(0)).count() == 0
+
+
+def test_sketches_never_overstate_a_difference():
+    rng = np.random.default_rng(8)
+    sizes = [1, 40, 130, 500, 520, 5000]
+    sets = [np.unique(rng.integers(0, 2**63, n).astype(np.uint64)) for n in sizes]
+    near = [np.unique(np.append(s[len(s) // 9 :], rng.integers(0, 2**63, 3).astype(np.uint64))) for s in sets]
+    pairs = [(a, b) for a in [*sets, *near] for b in [*sets, *near]]
+    least = similar_sets.least_different([similar_sets.sketch(a) for a, _ in pairs], [similar_sets.sketch(b) for _, b in pairs])
+    assert all(n <= len(np.setxor1d(a, b)) for n, (a, b) in zip(least, pairs))
+    # Unrelated sets of equal size are ruled out at any size.
+    other = [np.unique(rng.integers(0, 2**63, n).astype(np.uint64)) for n in sizes[1:]]
+    apart = similar_sets.least_different([similar_sets.sketch(s) for s in sets[1:]], [similar_sets.sketch(s) for s in other])
+    assert all(7 * n > len(a) + len(b) for n, a, b in zip(apart, sets[1:], other))
