@@ -345,7 +345,8 @@ def _open_pairs(closest: bool):
         for batch in batches:
             found: set[tuple[int, int]] = set()
             least: dict[int, tuple[int, int, int]] = {}
-            for members in batch.column(0).to_pylist():
+            for row in batch.column(0):  # one at a time, as a batch may hold thousands of groups
+                members = row.as_py()
                 names, labels, sizes = (np.array([m[k] for m in members], np.int64) for k in ("set", "label", "n_shingles"))
                 # Sets of similar size have sketches of the same length, or one of twice that length.
                 sketches = [m["sketch"] for m in members]
