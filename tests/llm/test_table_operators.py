@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter, defaultdict
 from datetime import datetime
 
 import numpy as np
@@ -72,6 +73,26 @@ def test_top_matches_are_exact(spark):
     assert top_matches(table.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_equal_texts_share_a_shard_wherever_one_has_room(spark):
+    # Made-up texts: groups of 60, 200 and 5000 equal rows among 9000 different ones; a shard holds about 900 rows.
+    texts = ["copied line"] * 60 + ["another copied line"] * 200 + ["very common line"] * 5000 + [f"text number {i} of its own" for i in range(9000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    placed = {r["doc_id"]: r["shard"] for r in shard_documents(docs).collect()}
+    shards_of = defaultdict(set)
+    for i, text in enumerate(texts):
+        shards_of[text].add(placed[i])
+    assert {len(found) for text, found in shards_of.items() if text != "very common line"} == {1}
+    assert len(shards_of["very common line"]) > 5
+    rows = Counter(placed.values())
+    assert max(rows.values()) < 1.1 * min(rows.values())
+
+
+def test_a_callers_token_counts_are_evened_out(spark):
+    docs = spark.range(4000).selectExpr("id AS doc_id", "concat('text ', id) AS text", "IF(id % 10 = 0, 1000, 1) AS n")
+    placed = shard_documents(docs, 8, tokens=F.col("n")).join(docs, "doc_id").groupBy("shard").agg(F.sum("n").alias("n")).collect()
+    assert max(r["n"] for r in placed) < 1.05 * min(r["n"] for r in placed)
+
+
 def test_shards_are_even_with_a_third_of_all_rows_alike(spark):
     rows = [(i, "the same text again" if i % 3 == 0 else f"text {i} " + "x" * (i % 97), i) for i in range(30_000)]
     docs = spark.createDataFrame([*rows, (30_000, None, 0), (30_001, "", 0)], "doc_id long, text string, size long")
