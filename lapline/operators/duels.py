@@ -1,4 +1,4 @@
-"""Cars set against each other: undercuts, places after a stop, and team mates.
+"""Cars set against each other: undercuts, places after a stop, passes, and team mates.
 
 Rivals are found by windows over one lap or one team and by equality joins, so
 no two cars are paired that do not belong together.
@@ -6,7 +6,7 @@ no two cars are paired that do not belong together.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapline.functions import parse_decimal, positive
@@ -86,3 +86,45 @@ def teammate_duels(clean: DataFrame, races: DataFrame, starterfields: DataFrame,
     names = ["n_duels", *(f"{value}_{end}" for value in ("quali", "pace", "result") for end in ("won", "lost"))]
     duels = cars.select("season", "driver_id", *counts).filter("n_duels > 0")
     return duels.groupBy("season", "driver_id").agg(*(F.sum(n).cast("long").alias(n) for n in names))
+
+
+def track_passes(laps: DataFrame) -> DataFrame:
+    """Places that each car won and lost from one lap to the next, by passing on track and through pit stops.
+
+    Two cars swap on a lap if one was behind on the lap before and is ahead
+    now; it is a pit swap if either stops on that lap. The swaps are counted
+    without pairing cars: ranks of two cars first differ in one binary digit,
+    so for each digit the cars that agree in all higher ones form a group, and
+    a running count in the order of the lap before gives those that a car with
+    a 0 came past, and those that came past a car with a 1.
+    """
+    car, lap = Window.partitionBy(*CAR).orderBy("lap"), Window.partitionBy("race_id", "lap")
+    rows = laps.select(*CAR, F.col("lapno").alias("lap"), "position", positive("pitstopduration").alias("stops")).repartition(*CAR)
+    rows = rows.groupBy(*CAR, "lap").agg(F.min("position").alias("place"), F.max("stops").alias("stops"))
+    last = F.lag(F.struct("lap", "place")).over(car)
+    moves = rows.withColumn("last", last).withColumn("before", F.when(F.col("last.lap") == F.col("lap") - 1, F.col("last.place")))
+    known = F.col("before").isNotNull()
+    moves = moves.withColumn("rank", F.when(known, F.dense_rank().over(Window.partitionBy("race_id", "lap", known).orderBy("place")) - 1))
+    digits = F.length(F.bin(F.max("rank").over(lap)))
+    moves = moves.withColumn("digits", F.when(known, F.sequence(F.lit(0), digits - 1)))
+    split = moves.select(*CAR, "lap", "before", "stops", "rank", F.explode_outer("digits").alias("digit")).select(
+        "*", F.expr("shiftright(rank, digit + 1)").alias("higher"), F.expr("shiftright(rank, digit) & 1").alias("behind"),
+    )
+    group = Window.partitionBy("race_id", "lap", "digit", "higher").orderBy("before")
+    behind, ahead = F.col("behind"), 1 - F.col("behind")
+    on_track = (~F.col("stops")).cast("int")
+
+    def swaps(weight: Column) -> Column:
+        """Sum of a weight over the cars that swapped places with this one."""
+        passed = F.sum(behind * weight).over(group.rangeBetween(Window.unboundedPreceding, -1))
+        everyone = F.sum(ahead * weight).over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        not_behind = F.sum(ahead * weight).over(group.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+        return F.coalesce(F.when(behind == 0, passed).otherwise(everyone - not_behind), F.lit(0))
+
+    counted = split.select(*CAR, "behind", swaps(F.lit(1)).alias("swaps"), (swaps(on_track) * on_track).alias("passes"))
+    total = lambda side, n: F.coalesce(F.sum(F.when(behind == side, n)), F.lit(0)).cast("long")
+    by_stop = F.col("swaps") - F.col("passes")
+    return counted.groupBy(*CAR).agg(
+        total(0, F.col("passes")).alias("passes_made"), total(1, F.col("passes")).alias("passes_suffered"),
+        total(0, by_stop).alias("pit_gained"), total(1, by_stop).alias("pit_lost"),
+    )

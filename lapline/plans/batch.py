@@ -23,6 +23,7 @@ from lapline.operators import stints as S
 from lapline.operators import strategy as T
 from lapline.operators.ratings import driver_pace_ratings as _ratings
 from lapline.operators.repair import repaired_lap_times
+from lapline.operators.wear import tyre_wear, wear_samples
 from lapline.sources.tables import TimingTables, timing_scan as _scan
 
 
@@ -328,3 +329,11 @@ def pit_rejoin_places(spark: SparkSession, root: str, loss_s: float = S.DEFAULT_
 def teammate_duels(spark: SparkSession, root: str) -> DataFrame:
     t = TimingTables(spark, root)
     return D.teammate_duels(_clean(t), t.races, t.starterfields, t.qualifyings)
+
+
+def track_passes(spark: SparkSession, root: str) -> DataFrame:
+    return D.track_passes(TimingTables(spark, root).laps)
+
+
+def tyre_wear_model(spark: SparkSession, root: str) -> DataFrame:
+    return tyre_wear(wear_samples(_clean(TimingTables(spark, root))))

@@ -620,6 +620,42 @@ SELECT a.season, a.driver_id, count(*) AS n_duels,
 FROM cars a JOIN cars b ON a.race_id = b.race_id AND a.team = b.team AND a.driver_id <> b.driver_id
 GROUP BY a.season, a.driver_id"""
 
+TRACK_PASSES = """
+WITH car AS (
+  SELECT race_id, driver_id, lapno AS lap, min(position) AS place,
+         bool_or(coalesce(NOT isnan(pitstopduration) AND pitstopduration > 0, false)) AS stops
+  FROM laps GROUP BY race_id, driver_id, lapno
+),
+moves AS (
+  SELECT n.*, b.place AS before FROM car n JOIN car b ON b.race_id = n.race_id AND b.driver_id = n.driver_id AND b.lap = n.lap - 1
+),
+swaps AS (
+  SELECT w.race_id, w.driver_id AS winner, l.driver_id AS loser, w.stops OR l.stops AS pit
+  FROM moves w JOIN moves l ON l.race_id = w.race_id AND l.lap = w.lap AND w.before > l.before AND w.place < l.place
+)
+SELECT c.race_id, c.driver_id, count(*) FILTER (s.winner = c.driver_id AND NOT pit) AS passes_made,
+       count(*) FILTER (s.loser = c.driver_id AND NOT pit) AS passes_suffered,
+       count(*) FILTER (s.winner = c.driver_id AND pit) AS pit_gained, count(*) FILTER (s.loser = c.driver_id AND pit) AS pit_lost
+FROM (SELECT DISTINCT race_id, driver_id FROM laps) c
+LEFT JOIN (SELECT *, unnest([winner, loser]) AS driver_id FROM swaps) s ON s.race_id = c.race_id AND s.driver_id = c.driver_id
+GROUP BY c.race_id, c.driver_id"""
+
+LIVE_TIMING_BOARD_STREAM = f"""
+WITH timed AS (
+  SELECT *, {_parse('racetime')} AS race_s, {_parse('laptime')} AS lap_s, max(lapno) OVER (PARTITION BY race_id, driver_id) AS lap
+  FROM laps
+),
+car AS (
+  SELECT race_id, driver_id, lap, min(race_s) FILTER (lapno = lap) AS race_time_s, min(lap_s) FILTER (lap_s > 0) AS best_lap_s,
+         count(DISTINCT lapno) FILTER (NOT isnan(pitstopduration) AND pitstopduration > 0) AS n_stops
+  FROM timed GROUP BY race_id, driver_id, lap
+)
+SELECT race_id, driver_id, d.initials AS driver_code,
+       1 + (SELECT count(*) FROM car o WHERE o.race_id = c.race_id AND (o.lap > c.lap OR o.lap = c.lap
+            AND coalesce(o.race_time_s, 'inf'::DOUBLE) < coalesce(c.race_time_s, 'inf'::DOUBLE))) AS place,
+       lap, race_time_s, best_lap_s, n_stops
+FROM car c LEFT JOIN drivers d ON d.id = c.driver_id"""
+
 
 STATEMENTS: dict[str, str] = {
     "timing_scan": TIMING_SCAN,
@@ -693,4 +729,6 @@ STATEMENTS: dict[str, str] = {
     "undercut_duels": UNDERCUT_DUELS,
     "pit_rejoin_places": PIT_REJOIN_PLACES,
     "teammate_duels": TEAMMATE_DUELS,
+    "track_passes": TRACK_PASSES,
+    "live_timing_board_stream": LIVE_TIMING_BOARD_STREAM,
 }

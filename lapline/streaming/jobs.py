@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapline.operators import laps as L
+from lapline.operators import pace as P
 from lapline.session import checkpoint_root, work_dir
 from lapline.sources.tables import TimingTables, is_folder, table_path
 from lapline.streaming import live as V
@@ -71,11 +73,15 @@ def live_pit_stops_stream(spark: SparkSession, root: str, out: str | None = None
 
 def live_fastest_drivers_stream(spark: SparkSession, root: str, out: str | None = None,
                                 laps_path: str | None = None, files_per_batch: int = 1) -> DataFrame:
-    """Running top four per race: per-series means kept current, ranked when read.
-
-    A micro-batch recomputes only the series it touched, never a whole race;
-    the ranking runs over one row per series.
-    """
-    current = _recompute_job(spark, root, "live_fastest_drivers_stream", V.live_series_pace, V.SERIES_KEYS,
-                             out, laps_path, files_per_batch)
-    return V.rank_current_pace(current)
+    """Running top four per race: the mean pace of each series is kept current, and ranked when read."""
+    t, stream, out = _setup(spark, root, "live_fastest_drivers_stream", out, laps_path, files_per_batch)
+    V.stream_aggregate(P.series_pace(L.clean_laps(stream, t.drivers, t.races)), f"{out}/rows", f"{out}/checkpoint")
+    return V.rank_current_pace(V.current_aggregate(spark, f"{out}/rows", V.SERIES_KEYS))
+
+
+def live_timing_board_stream(spark: SparkSession, root: str, out: str | None = None, laps_path: str | None = None,
+                             files_per_batch: int = 1) -> DataFrame:
+    """The timing board of every race: each car's place, lap, race time, best lap and stops."""
+    t, stream, out = _setup(spark, root, "live_timing_board_stream", out, laps_path, files_per_batch)
+    V.stream_aggregate(V.board_state(stream), f"{out}/rows", f"{out}/checkpoint")
+    return V.timing_board(V.current_aggregate(spark, f"{out}/rows", ["race_id", "driver_id"]), t.drivers)

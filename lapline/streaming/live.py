@@ -19,6 +19,11 @@ which batches finished, so a stop and restart neither loses nor doubles
 anything. Recomputation covers the touched keys only, and only the shards of the store
 that hold them are read.
 
+Results that are sums, counts or extremes over single laps (mean pace, the
+timing board) need no lap store either. They are streaming aggregations: the
+checkpoint holds one state row for each key, and a batch reads and writes the
+keys it touches.
+
 Stateless operators (clean laps, caution tags per lap) need no store: each
 micro-batch's rows are final.
 """
@@ -27,11 +32,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.storagelevel import StorageLevel
 
+from lapline.functions import parse_decimal, positive
 from lapline.operators import laps as L
 from lapline.operators import pace as P
 from lapline.operators import reports as X
@@ -147,6 +153,44 @@ def current_rows(spark: SparkSession, state: str, keys: list[str]) -> DataFrame:
     return rows.join(latest, keys + ["batch_id"], "left_semi").drop("batch_id")
 
 
+def stream_aggregate(sums: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep an aggregation of a stream current: each micro-batch writes the keys it changed under its own id."""
+
+    def per_batch(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    writer = sums.writeStream.outputMode("update").foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    return _run(writer, available_now)
+
+
+def current_aggregate(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
+    """The row that the latest batch wrote for each key."""
+    rows = spark.read.parquet(out)
+    values = [c for c in rows.columns if c not in (*keys, "batch_id")]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_latest")).select(*keys, "_latest.*")
+
+
+def board_state(laps: DataFrame) -> DataFrame:
+    """Per car and race: the highest lap with its lowest race time, the best lap time and the laps with a stop."""
+    lap_time = parse_decimal("laptime")
+    return laps.groupBy("race_id", "driver_id").agg(
+        # The largest pair has the highest lap and, on it, the lowest race time; a missing time is less than any other.
+        F.max(F.struct(F.col("lapno").alias("lap"), (-parse_decimal("racetime")).alias("clock"))).alias("last"),
+        F.min(F.when(lap_time > 0, lap_time)).alias("best_lap_s"),
+        F.collect_set(F.when(positive("pitstopduration"), F.col("lapno"))).alias("stops"),
+    )
+
+
+def timing_board(state: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Every car's place, by lap and then race time; cars without a race time come after the others on their lap."""
+    race = Window.partitionBy("race_id").orderBy(F.desc("lap"), F.asc_nulls_last("race_time_s"))
+    cars = state.withColumn("lap", F.col("last.lap")).withColumn("race_time_s", -F.col("last.clock"))
+    codes = drivers.select(F.col("id").alias("driver_id"), F.col("initials").alias("driver_code"))
+    return cars.withColumn("place", F.rank().over(race).cast("long")).join(codes, "driver_id", "left").select(
+        "race_id", "driver_id", "driver_code", "place", "lap", "race_time_s", "best_lap_s", F.size("stops").cast("long").alias("n_stops"),
+    )
+
+
 # Per-key computations for the live queries.
 
 def live_stint_models(clean: DataFrame) -> DataFrame:
@@ -163,10 +207,6 @@ def live_pit_stops(clean: DataFrame) -> DataFrame:
     )
 
 
-def live_series_pace(clean: DataFrame) -> DataFrame:
-    return P.series_pace(clean)
-
-
 def rank_current_pace(current: DataFrame, k: int = P.DEFAULT_K) -> DataFrame:
     """Top ``k`` series per race from the current per-series means."""
     return (

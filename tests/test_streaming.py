@@ -9,10 +9,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from compare import diff, spark_rows
+from compare import diff, duck, duck_rows, spark_rows
 from lapline.plans import batch
+from lapline.plans.reference_sql import LIVE_TIMING_BOARD_STREAM
 from lapline.streaming import jobs as live
 
+def reference_board(spark, root):
+    """The board as the reference statement gives it."""
+    return duck_rows(duck(root), LIVE_TIMING_BOARD_STREAM)
+
+
 CASES = [
     ("live_clean_laps_stream", lambda s, r: batch.clean_laps(s, r).select(*live.CLEAN_STREAM_COLUMNS)),
     ("live_driver_trace_stream", batch.driver_trace),
@@ -21,6 +27,7 @@ CASES = [
     ("live_fastest_drivers_stream", batch.fastest_drivers),
     ("live_pit_stops_stream", lambda s, r: batch.pit_stops(s, r).select(
         "race_id", "driver_code", "lap", "pitstopduration", "rolling_med", "pit_loss_est_s")),
+    ("live_timing_board_stream", reference_board),
 ]
 
 
@@ -52,7 +59,8 @@ def test_stream_with_restart_equals_batch(spark, data_dir, shuffled_files, tmp_p
     for path in shuffled_files[2:]:
         os.link(path, landing / path.name)
     result = job(spark, root, out=out, laps_path=str(landing))
-    problems = diff(spark_rows(result), spark_rows(expected(spark, root)))
+    wanted = expected(spark, root)
+    problems = diff(spark_rows(result), wanted if isinstance(wanted, tuple) else spark_rows(wanted))
     assert not problems, problems
 
 
