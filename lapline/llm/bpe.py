@@ -50,37 +50,23 @@ def byte_alphabet() -> list[str]:
     return [chr(b if b in printable else next(spare)) for b in range(256)]
 
 
-class WordBpe:
-    """The encoder of one ``tokenizers`` JSON file."""
+def lower(text: str) -> str:
+    """Composed lower-case text. Letters are lowered one by one: a sigma at a word's end stays the common one."""
+    return text.lower() if text.isascii() else unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
-    def __init__(self, spec: str):
-        data = json.loads(spec)
-        model = data["model"]
-        suffix = model.get("end_of_word_suffix")
-        if model["type"] != "BPE" or not suffix:
-            raise ValueError("only BPE vocabularies with word ends are supported")
-        self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
-        self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        splits = [p for p in data["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split"]
-        self.word_pattern = regex.compile(splits[0]["pattern"]["Regex"])
-        self.to_alphabet = dict(enumerate(byte_alphabet()))
 
-        marked = lambda entry: entry.removesuffix(suffix) + _END if entry.endswith(suffix) else entry
-        ids = {marked(entry): i for entry, i in model["vocab"].items() if entry not in self.special}
-        self.length = {i: len(entry) for entry, i in ids.items()}
-        merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-        self.rank: dict[tuple[int, int], int] = {}
-        self.parts: dict[int, tuple[int, int, int]] = {}
-        for rank, (left, right) in enumerate(merges):
-            pair = ids[marked(left)], ids[marked(right)]
-            self.rank.setdefault(pair, rank)
-            self.parts.setdefault(ids[marked(left + right)], (*pair, rank))
-        self.automaton = ahocorasick.Automaton()
-        for entry, i in ids.items():
-            if i in self.parts or len(entry.removesuffix(_END)) == 1:
-                self.automaton.add_word(entry, i)
-        self.automaton.make_automaton()
-        self.agree: dict[tuple[int, int], bool] = {}
+class PairTable(dict):
+    """Whether the merge rules leave two neighbouring tokens apart, worked out when first asked for."""
+
+    def __init__(self, rank: dict[tuple[int, int], int], parts: dict[int, tuple[int, int, int]]):
+        super().__init__()
+        self.rank, self.parts = rank, parts
+
+    def __missing__(self, pair: tuple[int, int]) -> bool:
+        if len(self) >= CACHE_PAIRS:
+            self.clear()
+        answer = self[pair] = self._stay_apart(self._border(pair[0], 1), self._border(pair[1], 0))
+        return answer
 
     def _border(self, token: int, side: int) -> list[tuple[int, float]]:
         """The symbols at one edge of a token from smallest to whole, each with the rank of the merge that ends it."""
@@ -91,15 +77,6 @@ class WordBpe:
             chain.append((token, rank))
         return chain[::-1]
 
-    def may_follow(self, left: int, right: int) -> bool:
-        """Whether the merge rules leave these two tokens apart."""
-        answer = self.agree.get((left, right))
-        if answer is None:
-            if len(self.agree) >= CACHE_PAIRS:
-                self.agree.clear()
-            answer = self.agree[left, right] = self._stay_apart(self._border(left, 1), self._border(right, 0))
-        return answer
-
     def _stay_apart(self, lefts: list[tuple[int, float]], rights: list[tuple[int, float]]) -> bool:
         i = j = 0
         while True:
@@ -114,26 +91,63 @@ class WordBpe:
             else:
                 j += 1
 
+
+class WordBpe:
+    """The encoder of one ``tokenizers`` JSON file."""
+
+    def __init__(self, spec: str):
+        data = json.loads(spec)
+        model = data["model"]
+        suffix = model.get("end_of_word_suffix")
+        if model["type"] != "BPE" or not suffix:
+            raise ValueError("only BPE vocabularies with word ends are supported")
+        self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
+        self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
+        splits = [p for p in data["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split"]
+        self.word_pattern = regex.compile(splits[0]["pattern"]["Regex"])
+        self.to_alphabet = dict(enumerate(byte_alphabet()))
+
+        marked = lambda entry: entry.removesuffix(suffix) + _END if entry.endswith(suffix) else entry
+        ids = {marked(entry): i for entry, i in model["vocab"].items() if entry not in self.special}
+        self.length = {i: len(entry) for entry, i in ids.items()}
+        merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+        ranks: dict[tuple[int, int], int] = {}
+        made_of: dict[int, tuple[int, int, int]] = {}
+        for rank, (left, right) in enumerate(merges):
+            pair = ids[marked(left)], ids[marked(right)]
+            ranks.setdefault(pair, rank)
+            made_of.setdefault(ids[marked(left + right)], (*pair, rank))
+        self.automaton = ahocorasick.Automaton()
+        for entry, i in ids.items():
+            if i in made_of or len(entry.removesuffix(_END)) == 1:
+                self.automaton.add_word(entry, (i, len(entry) - 1))
+        self.automaton.make_automaton()
+        #: The next shorter entry that a token begins with, or None.
+        self.shorter: dict[int, int | None] = {}
+        for entry, i in ids.items():
+            begins = (entry[:n] for n in range(len(entry) - 1, 0, -1))
+            self.shorter[i] = next((ids[b] for b in begins if b in self.automaton), None)
+        self.agree = PairTable(ranks, made_of)
+
     def encode_word(self, word: str) -> list[int]:
         """Token ids of one word in the byte alphabet."""
         word += _END
-        starts: list[list[int]] = [[] for _ in word]
-        for end, token in self.automaton.iter(word):
-            starts[end + 1 - self.length[token]].append(token)
-        path: list[int] = []
-        at = 0
-        while at < len(word):
-            options = starts[at]
-            while options:
-                token = options.pop()
-                if not path or self.may_follow(path[-1], token):
-                    path.append(token)
-                    at += self.length[token]
-                    break
-            else:
-                if not path:
-                    raise ValueError(f"the vocabulary lacks a symbol of {word!r}")
-                at -= self.length[path.pop()]
+        longest: list[int | None] = [None] * len(word)
+        for end, (token, reach) in self.automaton.iter(word):
+            longest[end - reach] = token  # of the matches from one place, the longest ends last
+        agree, length, shorter = self.agree, self.length, self.shorter
+        at, size, path = 0, len(word), []
+        while at < size:
+            token = longest[at]
+            while token is None or path and not agree[path[-1], token]:
+                if token is None:  # nothing fits here, so the token before must be shorter
+                    if not path:
+                        raise ValueError(f"the vocabulary cannot write {word!r}")
+                    token = path.pop()
+                    at -= length[token]
+                token = shorter[token]
+            path.append(token)
+            at += length[token]
         return path
 
     def encode(self, piece: str) -> list[int]:
@@ -144,22 +158,23 @@ class WordBpe:
             if part in self.special:
                 ids.append(self.special[part])
                 continue
-            # Letters are lowered one by one: a sigma at a word's end stays the common one.
-            lowered = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            for word in self.word_pattern.findall(lowered):
-                ids += self.encode_plain(word)
+            ids += self.encode_lowered(lower(part))
         return ids
 
+    def encode_lowered(self, text: str) -> list[int]:
+        """Token ids of a text without special strings that :func:`lower` has been through."""
+        return [i for word in self.word_pattern.findall(text) for i in self.encode_plain(word)]
+
     def encode_plain(self, word: str) -> list[int]:
         """Token ids of one word in lower case."""
         return self.encode_word(word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(self.to_alphabet))
 
 
 class PieceIds(dict):
-    """Ids of each text piece as 32-bit integers in one byte string, worked out when first asked for."""
+    """Ids of each lower-case text piece as 32-bit integers in one byte string, worked out when first asked for."""
 
-    #: Letters of Latin-1 and punctuation: always words of their own, and the same in every normal form.
-    plain = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,;:!?]*)")
+    #: Letters of Latin-1 and punctuation, which are always words of their own.
+    plain = re.compile(r"([a-z\u00df-\u00f6\u00f8-\u00ff]+)([.,;:!?]*)")
 
     def __init__(self, spec: str):
         super().__init__()
@@ -172,7 +187,7 @@ class PieceIds(dict):
             return self[parts[1]] + self[parts[2]]
         ids = self.older.pop(piece, None)
         if ids is None:
-            ids = array("i", self.bpe.encode_plain(piece.lower()) if parts else self.bpe.encode(piece)).tobytes()
+            ids = array("i", self.bpe.encode_plain(piece) if parts else self.bpe.encode_lowered(piece)).tobytes()
         if len(piece) <= CACHED_LENGTH:
             if len(self) >= CACHE_PIECES // 2:  # what is not asked for again before the next time goes
                 self.older = dict(self)
@@ -180,6 +195,12 @@ class PieceIds(dict):
             self[piece] = ids
         return ids
 
+    def of_text(self, text: str) -> bytes:
+        """Ids of a whole text. One with special strings is encoded without remembering its pieces."""
+        if any(special in text for special in self.bpe.special):
+            return array("i", self.bpe.encode(text)).tobytes()
+        return b"".join(map(self.__getitem__, pieces(lower(text))))
+
 
 @lru_cache(maxsize=1)
 def _worker_ids(spec: str) -> PieceIds:
@@ -198,7 +219,7 @@ def encode(text: Column, vocabulary_path: str) -> Column:
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ids = _worker_ids(spec)
         for batch in batches:
-            rows = [b"".join(map(ids.__getitem__, pieces(t.as_py()))) for t in batch]
+            rows = [ids.of_text(t.as_py()) for t in batch]
             ends = np.concatenate([[0], np.cumsum([len(r) // 4 for r in rows])]).astype(np.int32)
             yield pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(rows), np.int32))
 
