@@ -1,7 +1,8 @@
 """Spread documents over shards that are even in bytes, tokens and rows at once.
 
 Documents with the same text form a group and stay together. Light groups fall
-into bundles by a hash of the text, and a heavy group is a bundle of its own.
+into bundles by a hash of the text. A heavy group is numbered in several parts,
+so that no task reads all of it, but placed as one bundle.
 Bundles are packed from heaviest to lightest: of the shards with room for it,
 each goes to the one where the dot product of its three weights with the room
 left there is highest. Only a group that no shard has room for is cut, by
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 #: Bundles for each shard. More bundles give evener shards.
 BUNDLES = 256
-#: A group that holds more than this share of a shard is placed by itself; if it must be cut, its parts have about this size.
+#: A group that holds more than this share of a shard is placed by itself, in parts of about this size.
 GROUP_SHARE = 1 / 64
 WEIGHTS = ["size", "tokens", "rows"]
 
@@ -84,17 +85,21 @@ def shard_documents(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", t
     share = F.greatest(*(F.col(w) / F.lit(float(totals[w] or 1)) for w in WEIGHTS)) * shards / GROUP_SHARE
     heavy = rows.groupBy("group").agg(*_sums()).withColumn("parts", F.ceil(share)).where("parts > 1").orderBy("group").collect()
     whole = place(_matrix(heavy), shards, np.array([totals[w] or 1 for w in WEIGHTS], float), overfill=False) >= 0
-    first, parts = bundles, []
+    first, parts, together = bundles, [], {}
     for row, stays in zip(heavy, whole):
-        count = 1 if stays else row["parts"]
-        parts.append((row["group"], first, count))
-        first += count
+        parts.append((row["group"], first, row["parts"]))
+        if stays:
+            together.update(dict.fromkeys(range(first, first + row["parts"]), first))
+        first += row["parts"]
     cut = F.broadcast(spark.createDataFrame(parts, "group long, first long, parts long"))
     bundle = F.coalesce(F.col("first") + F.pmod(F.xxhash64("id", "group"), F.col("parts")), F.pmod("group", F.lit(bundles)))
     rows = rows.join(cut, "group", "left").withColumn("bundle", bundle)
 
     sums = rows.groupBy("bundle").agg(*_sums()).orderBy("bundle").collect()
-    shard = place(_matrix(sums), shards)
+    _, unit = np.unique([together.get(r["bundle"], r["bundle"]) for r in sums], return_inverse=True)
+    weights = np.zeros((len(set(unit.tolist())), len(WEIGHTS)))
+    np.add.at(weights, unit, _matrix(sums))
+    shard = place(weights, shards)[unit]
     filled: dict[int, int] = defaultdict(int)
     places = []
     for row, s in zip(sums, shard.tolist()):
