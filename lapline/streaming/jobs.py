@@ -20,7 +20,7 @@ CLEAN_STREAM_COLUMNS = ["race_id", "driver_code", "lap", "position", "lap_time_s
 
 
 def _setup(spark: SparkSession, root: str, name: str, out: str | None, laps_path: str | None,
-           files_per_batch: int):
+           files_per_batch: int | None):
     checkpoint_root(spark)
     out = out or work_dir(spark, name)
     t = TimingTables(spark, root)
@@ -80,7 +80,7 @@ def live_fastest_drivers_stream(spark: SparkSession, root: str, out: str | None
 
 
 def live_timing_board_stream(spark: SparkSession, root: str, out: str | None = None, laps_path: str | None = None,
-                             files_per_batch: int = 1) -> DataFrame:
+                             files_per_batch: int | None = None) -> DataFrame:
     """The timing board of every race: each car's place, lap, race time, best lap and stops."""
     t, stream, out = _setup(spark, root, "live_timing_board_stream", out, laps_path, files_per_batch)
     V.stream_aggregate(V.board_state(stream), f"{out}/rows", f"{out}/checkpoint")

@@ -49,15 +49,24 @@ from lapline.sources.schemas import LAPS
 Compute = Callable[[DataFrame], DataFrame]
 
 
-def lap_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
+# File size (bytes) up to which waiting lap files share a micro-batch.
+BATCH_BYTES = 4 * 1024**3
+
+
+def lap_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
+               files_per_batch: int | None = None) -> DataFrame:
     """Read the lap files of a landing folder as a stream with the declared schema.
 
     ``file_glob`` selects the lap files by name (for a folder of timing
-    tables, ``laps.parquet``); new matching files become new micro-batches.
+    tables, ``laps.parquet``). A micro-batch takes the files that wait, up to
+    ``BATCH_BYTES``: each batch reads the static tables and the stored state
+    again, so a backlog of many small files must not become as many batches.
+    ``files_per_batch`` sets a number of files instead.
     """
+    by_size = files_per_batch is None
     return (
         spark.readStream.schema(LAPS)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger" if by_size else "maxFilesPerTrigger", BATCH_BYTES if by_size else files_per_batch)
         .option("pathGlobFilter", file_glob)
         .parquet(folder)
     )

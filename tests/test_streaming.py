@@ -55,10 +55,10 @@ def test_stream_with_restart_equals_batch(spark, data_dir, shuffled_files, tmp_p
     job = getattr(live, name)
     for path in shuffled_files[:2]:
         os.link(path, landing / path.name)
-    job(spark, root, out=out, laps_path=str(landing))
+    job(spark, root, out=out, laps_path=str(landing), files_per_batch=1)
     for path in shuffled_files[2:]:
         os.link(path, landing / path.name)
-    result = job(spark, root, out=out, laps_path=str(landing))
+    result = job(spark, root, out=out, laps_path=str(landing), files_per_batch=1)
     wanted = expected(spark, root)
     problems = diff(spark_rows(result), wanted if isinstance(wanted, tuple) else spark_rows(wanted))
     assert not problems, problems
@@ -74,8 +74,18 @@ def test_batch_of_only_invalid_laps_changes_nothing(spark, data_dir, shuffled_fi
                          pa.array(["abc"] * bad.num_rows, pa.string()))
     pq.write_table(bad, landing / "a_garbage.parquet")
     out = str(tmp_path / "out")
-    live.live_stint_models_stream(spark, root, out=out, laps_path=str(landing))
+    live.live_stint_models_stream(spark, root, out=out, laps_path=str(landing), files_per_batch=1)
     for path in shuffled_files:
         os.link(path, landing / path.name)
-    result = live.live_stint_models_stream(spark, root, out=out, laps_path=str(landing))
+    result = live.live_stint_models_stream(spark, root, out=out, laps_path=str(landing), files_per_batch=1)
     assert not diff(spark_rows(result), spark_rows(batch.stint_models(spark, root)))
+
+
+def test_waiting_files_share_a_batch(spark, data_dir, shuffled_files, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for path in shuffled_files:
+        os.link(path, landing / path.name)
+    live.live_timing_board_stream(spark, f"{data_dir}/sf0.001", out=str(tmp_path / "out"), laps_path=str(landing))
+    batches = [name for name in os.listdir(tmp_path / "out/checkpoint/commits") if name.isdigit()]
+    assert batches == ["0"]
