@@ -72,7 +72,7 @@ def live_pit_stops_stream(spark: SparkSession, root: str, out: str | None = None
 
 
 def live_fastest_drivers_stream(spark: SparkSession, root: str, out: str | None = None,
-                                laps_path: str | None = None, files_per_batch: int = 1) -> DataFrame:
+                                laps_path: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Running top four per race: the mean pace of each series is kept current, and ranked when read."""
     t, stream, out = _setup(spark, root, "live_fastest_drivers_stream", out, laps_path, files_per_batch)
     V.stream_aggregate(P.series_pace(L.clean_laps(stream, t.drivers, t.races)), f"{out}/rows", f"{out}/checkpoint")
