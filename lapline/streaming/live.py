@@ -35,7 +35,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.storagelevel import StorageLevel
+from pyspark.sql.types import LongType, StructField, StructType
 
 from lapline.functions import parse_decimal, positive
 from lapline.operators import laps as L
@@ -128,27 +128,20 @@ def stream_recompute(laps: DataFrame, drivers: DataFrame, races: DataFrame, comp
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = L.clean_laps(batch, drivers, races).withColumn("shard", _shard(keys))
-        fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            fresh.write.mode("overwrite").partitionBy("shard").parquet(f"{store}/batch_id={batch_id}")
-            touched = fresh.select(*keys, "shard").distinct()
-            shards = [r["shard"] for r in touched.select("shard").distinct().collect()]
-            if shards:
-                # Literal values, so that only these folders are listed and read.
-                stored = (
-                    spark.read.option("basePath", store).parquet(store)
-                    .filter((F.col("batch_id") <= batch_id) & F.col("shard").isin(shards))
-                    .join(touched.select(*keys), keys, "left_semi")
-                    .drop("batch_id", "shard")
-                )
-            else:
-                stored = fresh.drop("shard")
-            compute(stored).write.mode("overwrite").parquet(f"{state}/rows/batch_id={batch_id}")
-            # Readers follow the keys, so these come last: until then the earlier result stands.
-            touched.write.mode("overwrite").parquet(f"{state}/keys/batch_id={batch_id}")
-        finally:
-            fresh.unpersist()
+        clean = L.clean_laps(batch, drivers, races).withColumn("shard", _shard(keys))
+        clean.write.mode("overwrite").partitionBy("shard").parquet(f"{store}/batch_id={batch_id}")
+        # The declared columns let a store without any lap be read too.
+        columns = StructType([*clean.schema.fields, StructField("batch_id", LongType())])
+        stored = spark.read.schema(columns).parquet(store)
+        fresh = stored.filter(F.col("batch_id") == batch_id)
+        touched = fresh.select(*keys, "shard").distinct()
+        # Literal values, so that only these folders are read.
+        shards = [r["shard"] for r in fresh.select("shard").distinct().collect()]
+        earlier = stored.filter((F.col("batch_id") < batch_id) & F.col("shard").isin(shards))
+        laps = fresh.dropna(subset=keys).unionByName(earlier.join(touched.select(*keys), keys, "left_semi"))
+        compute(laps.drop("batch_id", "shard")).write.mode("overwrite").parquet(f"{state}/rows/batch_id={batch_id}")
+        # Readers follow the keys, so these come last: until then the earlier result stands.
+        touched.write.mode("overwrite").parquet(f"{state}/keys/batch_id={batch_id}")
 
     writer = laps.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
