@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lapline.operators import laps as L
 from lapline.session import work_dir
@@ -12,6 +11,7 @@ from lapline.sinks.exports import (
     latest_exports,
     race_csv_rows,
     read_race_csv,
+    rows_of_tags,
     write_race_csv,
 )
 from lapline.sources.tables import TimingTables
@@ -38,9 +38,8 @@ def incremental_csv_export(spark: SparkSession, root: str, out: str | None = Non
     """
     out = out or work_dir(spark, "incremental_csv_export")
     export_incrementally(spark, _csv_rows(spark, root), f"{out}/csv", f"{out}/progress", n_batches, stop_after)
-    live = latest_exports(spark, f"{out}/progress").filter("fingerprint is not null").select(F.col("race_tag").alias("_tag"))
-    rows = read_race_csv(spark, f"{out}/csv")
-    return rows.join(live, rows["race_tag"].eqNullSafe(live["_tag"]), "left_semi").select(
+    live = latest_exports(spark, f"{out}/progress").filter("fingerprint is not null")
+    return rows_of_tags(read_race_csv(spark, f"{out}/csv"), live).select(
         "race_tag", "race_id", "driver_code", "lap", "position", "lap_time_s"
     )
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from lapline.functions import race_tag
+from lapline.operators.laps import BROADCAST_ROWS, fit_broadcast
 from lapline.session import work_dir
 
 CSV_COLUMNS = [
@@ -120,6 +121,14 @@ def latest_exports(spark: SparkSession, progress_path: str) -> DataFrame:
     return spark.read.parquet(progress_path).groupBy("race_tag").agg(latest)
 
 
+def rows_of_tags(rows: DataFrame, tags: DataFrame) -> DataFrame:
+    """The rows whose race tag is among ``tags``; these are sent to every task if few enough, so that the rows stay in place."""
+    tags = tags.select(F.col("race_tag").alias("_tag"))
+    if fit_broadcast([tags], BROADCAST_ROWS):
+        tags = F.broadcast(tags)
+    return rows.join(tags, F.col("race_tag").eqNullSafe(F.col("_tag")), "left_semi")
+
+
 def export_incrementally(spark: SparkSession, rows: DataFrame, path: str, progress_path: str,
                          n_batches: int = 4, stop_after: int | None = None) -> int:
     """Export race tags in batches, recording each finished batch; resumable.
@@ -155,8 +164,7 @@ def export_incrementally(spark: SparkSession, rows: DataFrame, path: str, progre
         if stop_after is not None and written >= stop_after:
             break
         todo = pending.filter(F.col("batch") == batch).select("race_tag", "fingerprint")
-        write_race_csv(rows.join(todo.select("race_tag"), rows["race_tag"].eqNullSafe(todo["race_tag"]),
-                                 "left_semi"), path)
+        write_race_csv(rows_of_tags(rows, todo), path)
         todo.select("*", *stamp).write.mode("append").parquet(progress_path)
         written += 1
     return written
