@@ -20,3 +20,13 @@ def test_export_rows_stay_in_place_when_tags_are_few(spark):
     rows = spark.createDataFrame([("A_2019", 1), (None, 2), ("B_2019", 3)], "race_tag string, lap long")
     found = rows_of_tags(rows, spark.createDataFrame([("A_2019",), (None,)], "race_tag string"))
     assert "hashpartitioning" not in planned(found) and sorted(r["lap"] for r in found.collect()) == [1, 2]
+
+
+def test_stints_meet_laps_on_equal_lap_numbers(spark):
+    clean = spark.createDataFrame([(1, 1, "AAA", n, 1, 90.0, False) for n in (1, 2, 3)], LAP)
+    rollup = spark.createDataFrame([(1, "AAA", 1, 1, 2), (1, "AAA", 2, 2, 3)],
+                                   "race_id long, driver_code string, stint_no long, start_lap long, end_lap long")
+    found = stints.stint_laps(rollup, clean)
+    assert sorted((r["stint_no"], r["lap"]) for r in found.collect()) == [(1, 1), (1, 2), (2, 2), (2, 3)]
+    joins = [line for line in optimized(found).splitlines() if "Join Inner" in line]
+    assert joins and not any(">=" in line or "<=" in line for line in joins)
