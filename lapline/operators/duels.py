@@ -97,20 +97,34 @@ def track_passes(laps: DataFrame) -> DataFrame:
     so for each digit the cars that agree in all higher ones form a group, and
     a running count in the order of the lap before gives those that a car with
     a 0 came past, and those that came past a car with a 1.
+
+    Where all cars up to a place on the lap before are still ahead of all
+    others, none swapped across it. Such places cut the field into blocks, and
+    ranks count within a block, so a car that kept its place has one digit.
+    Every group lies within a lap, so one exchange by lap serves them all.
     """
-    car, lap = Window.partitionBy(*CAR).orderBy("lap"), Window.partitionBy("race_id", "lap")
+    car = Window.partitionBy(*CAR).orderBy("lap")
     rows = laps.select(*CAR, F.col("lapno").alias("lap"), "position", positive("pitstopduration").alias("stops")).repartition(*CAR)
     rows = rows.groupBy(*CAR, "lap").agg(F.min("position").alias("place"), F.max("stops").alias("stops"))
     last = F.lag(F.struct("lap", "place")).over(car)
     moves = rows.withColumn("last", last).withColumn("before", F.when(F.col("last.lap") == F.col("lap") - 1, F.col("last.place")))
+    moves = moves.select(*CAR, "lap", "place", "before", "stops").repartition("race_id", "lap")
     known = F.col("before").isNotNull()
-    moves = moves.withColumn("rank", F.when(known, F.dense_rank().over(Window.partitionBy("race_id", "lap", known).orderBy("place")) - 1))
-    digits = F.length(F.bin(F.max("rank").over(lap)))
+    field = Window.partitionBy("race_id", "lap", known)
+    up_to = field.orderBy("before").rangeBetween(Window.unboundedPreceding, 0)
+    further_ahead = field.orderBy("before").rangeBetween(Window.unboundedPreceding, -1)
+    further_behind = field.orderBy(F.desc("before")).rangeBetween(Window.unboundedPreceding, -1)
+    cut = F.max("place").over(up_to) <= F.min("place").over(further_behind)
+    moves = moves.withColumn("cut", F.when(cut, F.col("before")))
+    moves = moves.withColumn("block", F.max("cut").over(further_ahead))
+    block = Window.partitionBy("race_id", "lap", known, "block")
+    moves = moves.withColumn("rank", F.when(known, F.dense_rank().over(block.orderBy("place")) - 1))
+    digits = F.length(F.bin(F.max("rank").over(block)))
     moves = moves.withColumn("digits", F.when(known, F.sequence(F.lit(0), digits - 1)))
-    split = moves.select(*CAR, "lap", "before", "stops", "rank", F.explode_outer("digits").alias("digit")).select(
+    split = moves.select(*CAR, "lap", "before", "stops", "block", "rank", F.explode_outer("digits").alias("digit")).select(
         "*", F.expr("shiftright(rank, digit + 1)").alias("higher"), F.expr("shiftright(rank, digit) & 1").alias("behind"),
     )
-    group = Window.partitionBy("race_id", "lap", "digit", "higher").orderBy("before")
+    group = Window.partitionBy("race_id", "lap", "block", "digit", "higher").orderBy("before")
     behind, ahead = F.col("behind"), 1 - F.col("behind")
     on_track = (~F.col("stops")).cast("int")
 

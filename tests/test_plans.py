@@ -30,3 +30,8 @@ def test_stints_meet_laps_on_equal_lap_numbers(spark):
     assert sorted((r["stint_no"], r["lap"]) for r in found.collect()) == [(1, 1), (1, 2), (2, 2), (2, 3)]
     joins = [line for line in optimized(found).splitlines() if "Join Inner" in line]
     assert joins and not any(">=" in line or "<=" in line for line in joins)
+
+
+def test_passes_exchange_the_laps_once_by_lap(spark):
+    rows = spark.createDataFrame([(1, 1, 1, 1, None)], "race_id long, driver_id long, lapno long, position long, pitstopduration double")
+    assert planned(duels.track_passes(rows)).count("Exchange hashpartitioning") == 3
