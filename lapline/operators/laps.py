@@ -134,34 +134,45 @@ def laps_with_grid(laps: DataFrame, drivers: DataFrame, races: DataFrame, starte
     return laps_with_meta(laps, drivers, races).join(starters, ["race_id", "driver_id"], "left")
 
 
+def _known_laps(laps: DataFrame, drivers: DataFrame, races: DataFrame) -> DataFrame:
+    """Every laps row, marked where its race and its driver are known."""
+    race_ids = races.select(F.col("id").alias("race_id"), F.lit(True).alias("_race_known"))
+    driver_ids = drivers.select(F.col("id").alias("driver_id"), F.lit(True).alias("_driver_known"))
+    return join_facts(laps, race_ids, driver_ids, "left")
+
+
+def _with_reason(known: DataFrame) -> DataFrame:
+    t = parse_decimal("laptime")
+    return known.withColumn(
+        "reason",
+        F.when(F.col("_race_known").isNull(), "unknown_race")
+        .when(F.col("_driver_known").isNull(), "unknown_driver")
+        .when(t.isNull(), "bad_laptime")
+        .when(t <= 0, "not_positive"),
+    ).drop("_race_known", "_driver_known")
+
+
 def tag_lap_outcomes(laps: DataFrame, drivers: DataFrame, races: DataFrame) -> DataFrame:
     """Every laps row with the first reason cleaning drops it, or NULL when kept.
 
     Reasons, in order: ``unknown_race``, ``unknown_driver``, ``bad_laptime`` (not
     a plain finite number), ``not_positive``.
     """
-    race_ids = races.select(F.col("id").alias("race_id"), F.lit(True).alias("_race_known"))
-    driver_ids = drivers.select(F.col("id").alias("driver_id"), F.lit(True).alias("_driver_known"))
-    t = parse_decimal("laptime")
-    return (
-        join_facts(laps, race_ids, driver_ids, "left")
-        .withColumn(
-            "reason",
-            F.when(F.col("_race_known").isNull(), "unknown_race")
-            .when(F.col("_driver_known").isNull(), "unknown_driver")
-            .when(t.isNull(), "bad_laptime")
-            .when(t <= 0, "not_positive"),
-        )
-        .drop("_race_known", "_driver_known")
-    )
+    return _with_reason(_known_laps(laps, drivers, races))
 
 
 def lap_quarantine(laps: DataFrame, drivers: DataFrame, races: DataFrame) -> DataFrame:
-    """The laps rows that cleaning drops, each with its reason."""
-    return (
-        tag_lap_outcomes(laps, drivers, races)
-        .filter(F.col("reason").isNotNull())
-        .select("race_id", "lapno", "position", "driver_id", "laptime", "reason")
+    """The laps rows that cleaning drops, each with its reason.
+
+    The filter that cleaning uses finds them, so that only these few rows go
+    through the costlier search for the reason.
+    """
+    kept = (
+        F.col("_race_known").isNotNull() & F.col("_driver_known").isNotNull()
+        & F.coalesce(positive_number_text("laptime"), F.lit(False))
+    )
+    return _with_reason(_known_laps(laps, drivers, races).filter(~kept)).select(
+        "race_id", "lapno", "position", "driver_id", "laptime", "reason"
     )
 
 

@@ -35,3 +35,14 @@ def test_stints_meet_laps_on_equal_lap_numbers(spark):
 def test_passes_exchange_the_laps_once_by_lap(spark):
     rows = spark.createDataFrame([(1, 1, 1, 1, None)], "race_id long, driver_id long, lapno long, position long, pitstopduration double")
     assert planned(duels.track_passes(rows)).count("Exchange hashpartitioning") == 3
+
+
+def test_reasons_are_sought_for_dropped_laps_only(spark):
+    rows = spark.createDataFrame([(1, 1, 1, 1, "90.5"), (1, 2, 1, 1, "x"), (1, 3, 1, 1, "0"), (1, 4, 1, 1, None), (2, 1, 1, 1, "90"), (1, 5, 1, 2, "90")],
+                                 "race_id long, lapno long, position long, driver_id long, laptime string")
+    known = spark.createDataFrame([(1,)], "id long")
+    found = laps.lap_quarantine(rows, known, known)
+    assert sorted((r["race_id"], r["lapno"], r["reason"]) for r in found.collect()) == [
+        (1, 2, "bad_laptime"), (1, 3, "not_positive"), (1, 4, "bad_laptime"), (1, 5, "unknown_driver"), (2, 1, "unknown_race")]
+    filters = [line for line in optimized(found).splitlines() if "Filter" in line]
+    assert filters and not any("CASE WHEN" in line for line in filters)
