@@ -13,8 +13,8 @@ guarantee files again under another division of the hashes, where it meets the
 other sets with this problem, as no pair is lost unless both have it.
 
 Texts that share a key are then verified: first each with one set that looks
-closest, then each component with its closest neighbour, and at last all pairs
-that still lie in different components.
+closest. Sets that still lie apart from others that look similar are gathered
+into neighbourhoods, in which every pair of components is compared by its texts.
 Widely shared keys, such as those of a common passage, are skipped by sets
 that have enough others for the guarantee.
 """
@@ -43,8 +43,10 @@ DIVISIONS = 12
 WIDE = 64
 #: Least bits of the sketch that rules out most pairs before their texts are compared.
 SKETCH_BITS = 128
-#: Most texts compared with one other text in one task.
+#: Most texts compared with one other text, or about as many with each other, in one task.
 TEXTS = 1000
+#: Texts whose keys are dealt to buckets at a time.
+FILED = 2000
 #: About how many sets of one group are compared with as many others in one task.
 MEMBERS = 4096
 #: Most document ids that are sent to every executor; beyond it documents are shuffled to them.
@@ -184,10 +186,10 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _filed_keys(buckets: int):
-    """Keys of all texts, dealt to buckets and packed: one row per bucket and few thousand texts."""
+    """Keys of all texts, dealt to buckets and packed: one row per bucket and ``FILED`` texts."""
 
     def filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(start, FILED) for b in batches for start in range(0, b.num_rows, FILED)):
             keys, entries, seen = [], [], set()
             for text in batch.column(0).to_pylist():
                 shingles = text_set(text)
@@ -289,17 +291,22 @@ def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*(batch[c] for c in names), pa.array(differ)], [*names, "differ"]).filter(pa.array(near))
 
 
+def _with_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``wanted`` with the ``text`` of their document ``doc``."""
+    folder = work_dir(docs.sparkSession, "wanted")
+    wanted.write.parquet(folder)
+    wanted = docs.sparkSession.read.parquet(folder)
+    if wanted.count() <= BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
+    return docs.join(wanted, F.col("doc_id") == F.col("doc")).drop("doc_id", "doc")
+
+
 def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) of sets, with documents ``doc_a`` and ``doc_b`` that have them, whose texts are similar."""
     counts = pairs.groupBy("a").agg(F.ceil(F.count("*") / TEXTS).alias("parts"))
     dealt = pairs.join(counts, "a").withColumn("part", F.pmod(F.xxhash64("b"), F.col("parts")))
     first = dealt.select(F.col("doc_a").alias("doc"), "a", "part", F.lit(None).cast("long").alias("b")).distinct()
     wanted = first.unionByName(dealt.select(F.col("doc_b").alias("doc"), "a", "part", "b"))
-    folder = work_dir(docs.sparkSession, "pairs")
-    wanted.write.parquet(folder)
-    wanted = docs.sparkSession.read.parquet(folder)
-    if wanted.count() <= BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
 
     def compare(table: pa.Table) -> pa.Table:
         rows = list(zip(table["a"].to_pylist(), table["b"].to_pylist(), table["text"]))
@@ -307,21 +314,20 @@ def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
         links = [(a, b) for a, b, t in rows if b is not None and similar(one, text_set(t.as_py()))]
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
-    texts = docs.join(wanted, F.col("doc_id") == F.col("doc")).select("a", "part", "b", "text")
-    return texts.groupBy("a", "part").applyInArrow(compare, "a long, b long")
+    return _with_texts(docs, wanted).groupBy("a", "part").applyInArrow(compare, "a long, b long")
 
 
-def _blocks(apart: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``members`` of each group with more than one component, a large group in several rows.
+def _cells(apart: DataFrame, sets: DataFrame, most: int) -> DataFrame:
+    """The sets of each group with more than one component, dealt to cells of about ``most`` by ``most``.
 
     One side of every open pair lies outside the group's largest component.
     Those sets are ``sought`` among all that they are compared ``with``. Both
-    sides are dealt to blocks, and each row has one block of either side, so
+    sides are dealt to blocks, and each cell has one block of either side, so
     its size does not grow with the group.
     """
     counts = apart.groupBy("group", "label").agg(F.count("*").alias("n"))
     sizes = counts.groupBy("group").agg(F.sum("n").alias("all"), F.max("n").alias("most"), F.max_by("label", F.struct("n", "label")).alias("main"))
-    parts = lambda n: F.ceil(n / MEMBERS).cast("int")
+    parts = lambda n: F.ceil(n / most).cast("int")
     groups = sizes.where("all > most").select("group", "main", parts(F.col("all") - F.col("most")).alias("rows"), parts(F.col("all")).alias("columns"))
     own = lambda n: F.pmod(F.xxhash64("set"), F.col(n)).cast("int")
     cell = lambda row, column: F.struct(row.alias("row"), column.alias("column"))
@@ -331,47 +337,69 @@ def _blocks(apart: DataFrame, sets: DataFrame) -> DataFrame:
     placed = apart.join(groups, "group").join(sets, "set")
     dealt = placed.withColumn("cell", F.explode(F.when(outside, F.array_union(sought, compared)).otherwise(compared)))
     sides = (outside & (F.col("cell.row") == own("rows"))).alias("sought"), (F.col("cell.column") == own("columns")).alias("with")
-    return dealt.groupBy("group", "cell").agg(F.collect_set(F.struct("set", "label", "n_shingles", "sketch", *sides)).alias("members")).select("members")
+    return dealt.select("group", "cell", "set", "label", *(c for c in sets.columns if c != "set"), *sides)
+
 
+def _blocks(apart: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``members`` of each group with more than one component, a large group in several rows."""
+    member = F.struct("set", "label", "n_shingles", "sketch", "sought", "with")
+    return _cells(apart, sets, MEMBERS).groupBy("group", "cell").agg(F.collect_set(member).alias("members")).select("members")
 
-def _open_pairs(closest: bool):
-    """Pairs of each block that lie in different components and may be similar.
 
-    With ``closest``, each component but the group's largest names only the
-    pair with the fewest differences.
-    """
+def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs that connect all sets of a block that may be similar and lie in different components.
 
-    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found: set[tuple[int, int]] = set()
-            least: dict[int, tuple[int, int, int]] = {}
-            for row in batch.column(0):  # one at a time, as a batch may hold thousands of groups
-                members = row.as_py()
-                names, labels, sizes = (np.array([m[k] for m in members], np.int64) for k in ("set", "label", "n_shingles"))
-                # Sets of similar size have sketches of the same length, or one of twice that length.
-                sketches = [m["sketch"] for m in members]
-                lengths = np.array([len(s) for s in sketches])
-                bits = {n: _bits([s if len(s) in (n, 2 * n) else bytes(n) for s in sketches], n) for n in np.unique(lengths).tolist()}
-                sought, compared = (np.array([m[k] for m in members], bool) for k in ("sought", "with"))
-                for i in np.flatnonzero(sought):
-                    near = np.flatnonzero(compared & (labels != labels[i]) & (np.minimum(sizes, sizes[i]) * 4 >= np.maximum(sizes, sizes[i]) * 3))
-                    differ = np.zeros(len(near), np.int64)
-                    shorter = np.minimum(lengths[near], lengths[i])
-                    for n in np.unique(shorter).tolist():
-                        at = shorter == n
-                        differ[at] = np.bitwise_count(bits[n][near[at]] ^ bits[n][i]).sum(axis=1, dtype=np.int64)
-                    kept = differ * 7 <= sizes[near] + sizes[i]
-                    near, differ = near[kept], differ[kept]
-                    if closest and len(near):
-                        best = differ.argmin()
-                        pair = (int(differ[best]), int(names[i]), int(names[near[best]]))
-                        least[int(labels[i])] = min(pair, least.get(int(labels[i]), pair))
-                    elif not closest:
-                        found.update((int(min(names[i], n)), int(max(names[i], n))) for n in names[near])
-            found.update((min(a, b), max(a, b)) for _, a, b in least.values())
-            yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in found], pa.int64()) for i in (0, 1)], ["a", "b"])
-
-    return named
+    They are fewer than the block's sets, however many of its pairs may be similar.
+    """
+    for batch in batches:
+        found: set[tuple[int, int]] = set()
+        for row in batch.column(0):  # one at a time, as a batch may hold thousands of groups
+            columns = dict(zip((f.name for f in row.type.value_type), row.values.flatten()))
+            names, labels, sizes = (columns[k].to_numpy() for k in ("set", "label", "n_shingles"))
+            # Sets of similar size have sketches of the same length, or one of twice that length.
+            sketches = columns["sketch"].to_pylist()
+            lengths = np.array([len(s) for s in sketches])
+            bits = {n: _bits([s if len(s) in (n, 2 * n) else bytes(n) for s in sketches], n) for n in np.unique(lengths).tolist()}
+            sought, compared = (columns[k].to_numpy(zero_copy_only=False) for k in ("sought", "with"))
+            place = np.arange(len(names))  # sets that are connected so far have the same place
+            for i in np.flatnonzero(sought):
+                near = np.flatnonzero(compared & (labels != labels[i]) & (place != place[i]) & (np.minimum(sizes, sizes[i]) * 4 >= np.maximum(sizes, sizes[i]) * 3))
+                differ = np.zeros(len(near), np.int64)
+                shorter = np.minimum(lengths[near], lengths[i])
+                for n in np.unique(shorter).tolist():
+                    at = shorter == n
+                    differ[at] = np.bitwise_count(bits[n][near[at]] ^ bits[n][i]).sum(axis=1, dtype=np.int64)
+                near = near[differ * 7 <= sizes[near] + sizes[i]]
+                places, first = np.unique(place[near], return_index=True)
+                found.update((int(min(names[i], n)), int(max(names[i], n))) for n in names[near[first]])
+                place[np.isin(place, places)] = place[i]
+        yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+
+def _joining_links(table: pa.Table) -> pa.Table:
+    """Links that join the components of one cell, found by comparing the sets of its texts."""
+    rows = {}
+    for name, label, sought, compared, text in zip(*(table[c].to_pylist() for c in ("set", "label", "sought", "with")), table["text"]):
+        shingles = text_set(text.as_py())
+        if name == set_id(shingles):  # another text may have the same document id
+            rows[name] = label, sought, compared, shingles
+    links = []
+    if rows:
+        names, (labels, sought, compared, sets) = list(rows), zip(*rows.values())
+        labels, compared, sizes = np.array(labels), np.array(compared), np.array([len(s) for s in sets])
+        different, shingle = np.unique(np.concatenate(sets), return_inverse=True)
+        ends = np.cumsum(sizes)
+        held = np.zeros(len(different), np.int32)
+        for i in np.flatnonzero(sought):
+            own = shingle[ends[i] - sizes[i] : ends[i]]
+            held[own] = 1
+            shared = np.add.reduceat(held[shingle], ends - sizes)
+            held[own] = 0
+            linked = np.flatnonzero(compared & (labels != labels[i]) & (100 * shared >= 75 * (sizes + sizes[i] - shared)))
+            joined, first = np.unique(labels[linked], return_index=True)
+            links += [(names[i], names[j]) for j in linked[first]]
+            labels[np.isin(labels, joined)] = labels[i]
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
 def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -419,13 +447,13 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     members = different.select("group", (F.size("sets") > WIDE).alias("wide"), F.explode("sets").alias("set"))
     members.join(bound, "set", "left").where("not wide or bound").select("group", "set").write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
-    # Most components join over their closest pair, which leaves few pairs to name in full.
-    for closest in (True, False):
-        apart = members.join(labels, F.col("set") == F.col("node"), "left").select("group", "set", F.coalesce("label", "set").alias("label"))
-        pairs = _blocks(apart, sets).mapInArrow(_open_pairs(closest), "a long, b long").distinct()
-        path = f"{folder}/{'closest' if closest else 'open'}-links"
-        _verified(docs, close(pairs)).write.parquet(path)
-        labels = connected(spark.read.parquet(path).union(labels))
+    with_labels = lambda grouped: grouped.join(labels, F.col("set") == F.col("node"), "left").select("group", "set", F.coalesce("label", "set").alias("label"))
+    # Near copies meet in many groups. Their neighbourhood is one, so their texts are compared once.
+    near = connected(_blocks(with_labels(members), sets).mapInArrow(_neighbours, "a long, b long"))
+    near = with_labels(near.select(F.col("label").alias("group"), F.col("node").alias("set")))
+    cells = _cells(near, sets.select("set", F.col("doc_id").alias("doc")), TEXTS // 2)
+    _with_texts(docs, cells).groupBy("group", "cell").applyInArrow(_joining_links, "a long, b long").write.parquet(f"{folder}/joining-links")
+    labels = connected(spark.read.parquet(f"{folder}/joining-links").union(labels))
 
     labelled = sets.join(labels, F.col("set") == F.col("node"), "left").select("set", F.coalesce("label", "set").alias("label"), "doc_id")
     smallest = labelled.groupBy("label").agg(F.min("doc_id").alias("component_id"))

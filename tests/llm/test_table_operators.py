@@ -54,6 +54,38 @@ def test_large_groups_are_compared_in_rows_of_bounded_size(spark, monkeypatch):
     assert pairs == {(a, b) for a in range(120) for b in range(1000)}
 
 
+def test_unlinked_near_copies_name_fewer_pairs_than_sets(spark):
+    # All sets of a block look similar, and each is a component of its own.
+    apart = spark.range(300).selectExpr("1L as group", "id as set", "id as label")
+    sets = spark.range(300).selectExpr("id as set", "10L as n_shingles", "cast('12345678' as binary) as sketch")
+    pairs = similar_sets._blocks(apart, sets).mapInArrow(similar_sets._neighbours, "a long, b long").collect()
+    assert len(pairs) == 299
+    assert {n for pair in pairs for n in pair} == set(range(300))
+
+
+def test_near_copies_at_the_limit_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets, "TEXTS", 20)
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(150)]
+    texts = []
+    for _ in range(120):  # made-up copies, many of them just too different from all others
+        copy = list(base)
+        for i in rng.sample(range(150), rng.randint(1, 6)):
+            copy[i] = f"x{rng.random()}"
+        texts.append(" ".join(copy))
+    sets = [text_set(t) for t in texts]
+    label = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if similar(a, sets[j]):
+                low, high = sorted((label[i], label[j]))
+                label = [low if x == high else x for x in label]
+    assert 10 < len(set(label)) < 110
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in similar_components(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == label
+
+
 def test_similar_components_of_an_empty_table(spark):
     assert similar_components(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
