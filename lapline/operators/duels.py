@@ -10,38 +10,47 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapline.functions import parse_decimal, positive
+from lapline.operators.laps import lap_tasks
 from lapline.operators.ratings import race_paces
 from lapline.operators.stints import DEFAULT_PIT_LOSS_S
 
 CAR = ["race_id", "driver_id"]
 
 
-def undercut_duels(clean: DataFrame) -> DataFrame:
+def undercut_duels(clean: DataFrame, tasks: int | None = None) -> DataFrame:
     """Each stop of a car that was followed by one of the car directly ahead, and which was in front afterwards.
 
     The follower stops on lap s; the leader held the next better place on the
     lap before, and stops first on a later lap t. Cars that share a place all
     count. The follower must not stop again up to lap t + 1, on which both
     cars' places are compared.
+
+    ``tasks`` share the laps in each step, by default as many as
+    :func:`lap_tasks` finds. The laps are dealt out before they are grouped,
+    so a task's memory depends on its share and not on the size of the table.
     """
-    rows = clean.groupBy(*CAR, "lap").agg(F.min("position").alias("place"), F.max("is_pit").alias("stops"))
-    car, lap = Window.partitionBy(*CAR).orderBy("lap"), Window.partitionBy("race_id", "lap").orderBy("place")
-    later = car.rowsBetween(1, Window.unboundedFollowing)
-    rows = rows.withColumn("next_stop", F.min(F.when(F.col("stops"), F.col("lap"))).over(later))
-    rows = rows.withColumn("ahead", F.max("place").over(lap.rangeBetween(Window.unboundedPreceding, -1)))
-    before = F.struct(F.lag("lap").over(car).alias("lap"), F.lag("ahead").over(car).alias("ahead"))
-    followers = rows.withColumn("before", before).filter("stops and before.lap = lap - 1").select(
-        "race_id", F.col("driver_id").alias("follower_id"), F.col("lap").alias("follower_stop"), F.col("next_stop").alias("_again"),
-        (F.col("lap") - 1).alias("lap"), F.col("before.ahead").alias("place"),
-    )
-    leaders = rows.select("race_id", "lap", "place", F.col("driver_id").alias("leader_id"), F.col("next_stop").alias("leader_stop"))
-    pairs = followers.join(leaders, ["race_id", "lap", "place"]).filter(
-        (F.col("leader_stop") > F.col("follower_stop")) & (F.col("_again").isNull() | (F.col("_again") > F.col("leader_stop") + 1))
-    ).select("race_id", "follower_id", "leader_id", "follower_stop", "leader_stop", (F.col("leader_stop") + 1).alias("lap"))
-    place = lambda who: rows.select("race_id", "lap", F.col("driver_id").alias(f"{who}_id"), F.col("place").alias(f"{who}_place"))
-    compared = pairs.join(place("follower"), ["race_id", "lap", "follower_id"]).join(place("leader"), ["race_id", "lap", "leader_id"])
-    return compared.select(
-        "race_id", "follower_id", "leader_id", "follower_stop", "leader_stop", (F.col("follower_place") < F.col("leader_place")).alias("follower_ahead"),
+    tasks = lap_tasks(clean) if tasks is None else tasks
+    place, stops = F.min("position").alias("place"), F.max("is_pit").alias("stops")
+    rows = clean.select(*CAR, "lap", "position", "is_pit").repartition(tasks, *CAR).groupBy(*CAR, "lap").agg(place, stops)
+    # From the last lap to the first, so that what a car does later comes before.
+    car = Window.partitionBy(*CAR).orderBy(F.desc("lap"))
+    rows = rows.withColumn("next", F.lag(F.struct("lap", "place", "stops")).over(car))
+    rows = rows.withColumn("next", F.when(F.col("next.lap") == F.col("lap") + 1, F.col("next")))
+    stop = F.when(F.col("stops"), F.struct("lap", F.col("next").isNotNull().alias("goes_on"), F.col("next.place").alias("place")))
+    rows = rows.withColumn("stop", F.last(stop, ignorenulls=True).over(car.rowsBetween(Window.unboundedPreceding, -1)))
+    rows = rows.withColumn("again", F.lag("stop.lap").over(car)).filter("place is not null")
+    rows = rows.select(*CAR, "lap", "place", "stop", F.col("next.stops").alias("follows"), "again").repartition(tasks, "race_id", "lap")
+    field = Window.partitionBy("race_id", "lap")
+    leader = F.when(F.col("stop.goes_on") & (F.col("stop.lap") > F.col("lap") + 1), F.struct("driver_id", "stop"))
+    ahead = F.collect_list(leader).over(field.orderBy("rank").rangeBetween(-1, -1))
+    pairs = rows.withColumn("rank", F.dense_rank().over(field.orderBy("place"))).withColumn("ahead", ahead).filter("follows").select(
+        "race_id", F.col("driver_id").alias("follower_id"), (F.col("lap") + 1).alias("follower_stop"), "again", F.explode("ahead").alias("leader"),
+    ).filter("again is null or again > leader.stop.lap + 1").withColumn("lap", F.col("leader.stop.lap") + 1)
+    at = ["race_id", "follower_id", "lap"]
+    places = clean.select("race_id", F.col("driver_id").alias("follower_id"), "lap", "position").repartition(tasks, *at).groupBy(*at).agg(place)
+    return pairs.repartition(tasks, *at).join(places, at).select(
+        "race_id", "follower_id", F.col("leader.driver_id").alias("leader_id"), "follower_stop", F.col("leader.stop.lap").alias("leader_stop"),
+        (F.col("place") < F.col("leader.stop.place")).alias("follower_ahead"),
     )
 
 

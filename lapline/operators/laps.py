@@ -65,6 +65,15 @@ def fit_broadcast(frames: list[DataFrame], max_rows: int) -> bool:
     return all(df.count() <= max_rows for df in frames)
 
 
+# Laps that one task groups and sorts at a time, where a step fixes its number of tasks.
+LAPS_PER_TASK = 500_000
+
+
+def lap_tasks(laps: DataFrame) -> int:
+    """How many tasks share the laps so that each gets about :data:`LAPS_PER_TASK` at most."""
+    return laps.count() // LAPS_PER_TASK + 1
+
+
 def join_facts(laps: DataFrame, race_facts: DataFrame, driver_facts: DataFrame, how: str = "inner",
                max_rows: int | None = None) -> DataFrame:
     """Join laps to per-race and per-driver facts, broadcasting them only when their size allows.
@@ -290,6 +299,6 @@ def fastest_lap_per_race(clean: DataFrame) -> DataFrame:
 __all__ = [
     "CLEAN_COLUMNS", "META_COLUMNS", "ORDER", "clean_laps", "driver_code_collisions", "driver_laps",
     "driver_totals", "duplicate_lap_keys", "fastest_lap_per_race", "lap_count_check", "lap_preview",
-    "lap_quarantine", "laps_with_grid", "laps_with_meta", "series_laps", "tag_lap_outcomes",
+    "lap_quarantine", "lap_tasks", "laps_with_grid", "laps_with_meta", "series_laps", "tag_lap_outcomes",
     "unkeyed_laps",
 ]

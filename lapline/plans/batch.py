@@ -319,7 +319,8 @@ def lap_time_repair(spark: SparkSession, root: str) -> DataFrame:
 
 
 def undercut_duels(spark: SparkSession, root: str) -> DataFrame:
-    return D.undercut_duels(_clean(TimingTables(spark, root)))
+    t = TimingTables(spark, root)
+    return D.undercut_duels(_clean(t), L.lap_tasks(t.laps))
 
 
 def pit_rejoin_places(spark: SparkSession, root: str, loss_s: float = S.DEFAULT_PIT_LOSS_S) -> DataFrame:

@@ -37,6 +37,19 @@ def test_passes_exchange_the_laps_once_by_lap(spark):
     assert planned(duels.track_passes(rows)).count("Exchange hashpartitioning") == 3
 
 
+def test_undercuts_share_the_laps_among_tasks_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(laps, "LAPS_PER_TASK", 4)
+    places = {1: [2, 1, 1, 2], 2: [2, 2, 2, 1], 3: [5, 5, 3, 1]}
+    stops = {1: 3, 2: 3, 3: 2}
+    clean = spark.createDataFrame(
+        [(1, car, "AAA", lap, place, 90.0, lap == stops[car]) for car, held in places.items() for lap, place in enumerate(held, 1)], LAP)
+    found = duels.undercut_duels(clean)
+    assert sorted(map(tuple, found.collect())) == [(1, 3, 1, 2, 3, True), (1, 3, 2, 2, 3, False)]
+    plan = [line for line in planned(found).partition("Initial Plan")[0].splitlines() if line.strip()]
+    exchanges = [n for n, line in enumerate(plan) if "Exchange hashpartitioning" in line]
+    assert exchanges and all(", 4)" in plan[n] and "partial_" not in plan[n + 1] for n in exchanges)
+
+
 def test_reasons_are_sought_for_dropped_laps_only(spark):
     rows = spark.createDataFrame([(1, 1, 1, 1, "90.5"), (1, 2, 1, 1, "x"), (1, 3, 1, 1, "0"), (1, 4, 1, 1, None), (2, 1, 1, 1, "90"), (1, 5, 1, 2, "90")],
                                  "race_id long, lapno long, position long, driver_id long, laptime string")
